@@ -30,8 +30,6 @@ from postmood.operators import lookups, rankings, scoring, summaries
 from postmood.operators.posts import prepare_posts
 from postmood.sources.posts import read_raw_posts
 
-PRINT_ALL = 1_000_000_000
-
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="postmood", description="Sentiment of labelled posts.")
@@ -93,6 +91,16 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         print(f"error: {err}", file=sys.stderr)
         return 2
     # Every command's result is small (one row, a top-k list, or the words of
-    # one short text), so printing all of it is safe.
-    result.show(n=PRINT_ALL, truncate=False)
+    # one short text), so collecting and printing all of it is safe.
+    print(format_table(result.columns, result.collect()))
     return 0
+
+
+def format_table(columns: Sequence[str], rows: Sequence[Sequence[object]]) -> str:
+    """Rows as a plain-text table with a header line."""
+    cells = [[repr(v) if isinstance(v, str) else str(v) for v in row] for row in rows]
+    widths = [max([len(c)] + [len(r[i]) for r in cells]) for i, c in enumerate(columns)]
+    line = lambda values: " | ".join(v.ljust(w) for v, w in zip(values, widths))
+    out = [line(columns), "-+-".join("-" * w for w in widths)] + [line(r) for r in cells]
+    out.append(f"({len(rows)} row{'s' if len(rows) != 1 else ''})")
+    return "\n".join(out)
