@@ -3,6 +3,7 @@
 from postmood.functions.labels import is_valid_polarity, scale_polarity
 from postmood.functions.text import (
     ENGLISH_STOP_WORDS,
+    add_post_tokens,
     clean_text,
     post_tokens,
     remove_stop_words,
@@ -14,6 +15,7 @@ from postmood.functions.time import epoch_seconds, parse_timestamp, utc_date, ut
 
 __all__ = [
     "ENGLISH_STOP_WORDS",
+    "add_post_tokens",
     "clean_text",
     "epoch_seconds",
     "is_valid_polarity",

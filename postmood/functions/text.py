@@ -7,7 +7,7 @@ whole-stage code generation wherever Spark supports it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Spark ML's default English stop-word list
@@ -88,16 +88,21 @@ def tokenize(c: Column | str) -> Column:
     Follows Spark ML's ``Tokenizer``: trailing empty pieces are dropped but a
     leading one is kept, the empty string gives ``[""]`` and a string of
     white space alone gives ``[]``. Unlike ``Tokenizer``, NULL gives ``[]``
-    instead of failing the job.
+    instead of failing the job. Trailing white space is cut with ``rtrim``
+    over the six characters rather than a regular expression, so the only
+    regular expression is the split itself.
+
+    ``c`` is referenced more than once; pass a column (not a long
+    expression) so that Spark computes it once, as :func:`add_post_tokens`
+    does.
     """
     text = F.lower(_col(c))
-    stripped = F.regexp_replace(text, r"\s+\z", "")
+    stripped = F.rtrim(text, F.lit(ASCII_WHITESPACE))
     empty = F.array().cast("array<string>")
     return (
-        F.when(text.isNull(), empty)
-        .when(text == "", F.array(F.lit("")))
+        F.when(text == "", F.array(F.lit("")))
         .when(stripped == "", empty)
-        .otherwise(F.split(stripped, r"\s"))
+        .otherwise(F.coalesce(F.split(stripped, r"\s"), empty))
     )
 
 
@@ -114,10 +119,30 @@ def remove_stop_words(
 
 
 def post_tokens(c: Column | str) -> Column:
-    """The token array of a raw post: cleaned, tokenized, stop words removed."""
+    """The token array of a raw post: cleaned, tokenized, stop words removed.
+
+    A single expression; on DataFrames prefer :func:`add_post_tokens`, which
+    computes the cleaned text once in its own projection.
+    """
     return remove_stop_words(tokenize(clean_text(c)))
 
 
+def add_post_tokens(df: DataFrame, text: str = "text", out: str = "tokens") -> DataFrame:
+    """Append ``out``: the cleaned, tokenized, stop-word-free tokens of ``text``.
+
+    The cleaned text is computed in a projection of its own. Because the
+    tokenizer refers to it several times, Spark's optimizer keeps that
+    projection separate instead of copying the four regular expressions
+    into every reference, so each row is cleaned exactly once.
+    """
+    cleaned = "__postmood_clean"
+    return (
+        df.withColumn(cleaned, clean_text(text))
+        .withColumn(out, remove_stop_words(tokenize(F.col(cleaned))))
+        .drop(cleaned)
+    )
+
+
 def split_probe_words(c: Column | str) -> Column:
     """Split a probe text into words on runs of Unicode white space.
 

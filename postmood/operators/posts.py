@@ -8,10 +8,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postmood.functions.labels import scale_polarity
-from postmood.functions.text import post_tokens
+from postmood.functions.text import add_post_tokens
 from postmood.functions.time import parse_timestamp
 from postmood.sources.posts import require_columns
 
+POSTS_COLUMNS = ("tweet_id", "user", "text", "timestamp", "sentiment", "tokens")
+
+
+def spread_thin_input(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-spread rows by ``keys`` when ``df`` has fewer partitions than cores.
+
+    A single small file is often one Parquet row group, which Spark reads
+    in one task; the text work that follows would then run on one core.
+    On large inputs the scan already has at least as many partitions as the
+    cluster has cores, and this returns ``df`` unchanged, adding no shuffle.
+    Streaming inputs are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
+
 
 def prepare_posts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Turn raw labelled posts into the posts table, one row per raw row.
@@ -21,8 +40,10 @@ def prepare_posts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     cleaned text only feeds ``tokens``. A date that does not parse gives a
     NULL ``timestamp`` and the row stays. Repeated rows and repeated or NULL
     ids are kept as they are and never paired with each other, so this is a
-    single projection over the scan with no shuffle. If ``raw`` already has a
-    ``timestamp`` column it is used instead of parsing ``datetime``.
+    projection over the scan with no shuffle (unless the input is too
+    thin to use every core, see :func:`spread_thin_input`). If ``raw``
+    already has a ``timestamp`` column it is used instead of parsing
+    ``datetime``.
     """
     has_timestamp = "timestamp" in raw.columns
     required = ["polarity", "tweet_id", "user", "text"] + ([] if has_timestamp else ["datetime"])
@@ -30,15 +51,15 @@ def prepare_posts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     timestamp = (
         F.col("timestamp").cast("timestamp") if has_timestamp else parse_timestamp(F.col("datetime"))
     )
-    return raw.select(
+    posts = spread_thin_input(raw, "tweet_id").select(
         F.col("tweet_id").cast("bigint").alias("tweet_id"),
         F.col("user").cast("string").alias("user"),
         F.col("text").cast("string").alias("text"),
         timestamp.alias("timestamp"),
         scale_polarity("polarity").alias("sentiment"),
-        post_tokens(F.col("text")).alias("tokens"),
         *keep,
     )
+    return add_post_tokens(posts, "text", "tokens").select(*POSTS_COLUMNS, *keep)
 
 
 def explode_words(posts: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

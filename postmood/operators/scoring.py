@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmood.functions.text import post_tokens, split_probe_words, split_probe_words_py
+from postmood.functions.text import add_post_tokens, split_probe_words, split_probe_words_py
 from postmood.operators.posts import prepare_posts
 from postmood.sources.posts import require_columns
 
@@ -108,7 +108,9 @@ def sentiment_of_tweet(
     words = sorted(set(split_probe_words_py(text)))
     narrowed = lexicon.where(F.col("word").isin(words)) if words else lexicon.limit(0)
     one = spark.createDataFrame([(0, text)], "text_id BIGINT, text STRING")
-    return sentiment_of_tweets(narrowed, one, max_chars).drop("text_id").orderBy("pos")
+    scored = sentiment_of_tweets(narrowed, one, max_chars).drop("text_id")
+    # At most max_chars / 2 rows: one partition sorted in place, no range shuffle.
+    return scored.coalesce(1).sortWithinPartitions("pos")
 
 
 def probe_text_summary(
@@ -152,7 +154,8 @@ def score_texts_cleaned(
     ``Great!`` becomes ``great`` and links vanish. Columns as
     :func:`sentiment_of_tweets`; texts without tokens give no rows.
     """
-    words = _explode(accepted_texts(texts, max_chars), ["text_id"], post_tokens("text"))
+    tokenized = add_post_tokens(accepted_texts(texts, max_chars), "text", "tokens")
+    words = _explode(tokenized, ["text_id"], F.col("tokens"))
     return _score_words(words, lexicon, ["text_id"])
 
 

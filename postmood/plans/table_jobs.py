@@ -77,8 +77,8 @@ def tokenized_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stop_words_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = raw_posts(spark, tables_dir)
-    tokens = raw.select("tweet_id", tokenize(clean_text("text")).alias("tokens_in"))
+    cleaned = raw_posts(spark, tables_dir).select("tweet_id", clean_text("text").alias("clean"))
+    tokens = cleaned.select("tweet_id", tokenize("clean").alias("tokens_in"))
     return tokens.select("tweet_id", "tokens_in", remove_stop_words("tokens_in").alias("tokens"))
 
 
