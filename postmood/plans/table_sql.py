@@ -192,7 +192,7 @@ FROM user_probes p LEFT JOIN users u ON p."user" = u."user"
 
 
 def _ranking(source: str, key: str, ascending: bool, min_samples: int = 2, limit: int = 20) -> str:
-    direction = "ASC NULLS FIRST" if ascending else "DESC NULLS LAST"
+    direction = "ASC NULLS LAST" if ascending else "DESC NULLS LAST"
     order = f"avg_sentiment {direction}, count {direction}, {key} {direction}"
     return f"""
 SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS rank, {key}, count,
