@@ -13,6 +13,10 @@ from postmood.functions.time import parse_timestamp
 from postmood.sources.posts import require_columns
 
 POSTS_COLUMNS = ("tweet_id", "user", "text", "timestamp", "sentiment", "tokens")
+# Columns hashed to spread a thin input. With the author and date string as
+# well as the id, a reused or NULL id does not gather its rows in one task;
+# the long text is left out because hashing it costs more than it spreads.
+SPREAD_KEYS = ("tweet_id", "user", "datetime")
 
 
 def spread_thin_input(df: DataFrame, *keys: str) -> DataFrame:
@@ -22,7 +26,9 @@ def spread_thin_input(df: DataFrame, *keys: str) -> DataFrame:
     in one task; the text work that follows would then run on one core.
     On large inputs the scan already has at least as many partitions as the
     cluster has cores, and this returns ``df`` unchanged, adding no shuffle.
-    Streaming inputs are returned unchanged.
+    Streaming inputs are returned unchanged. Hashing (rather than a
+    round-robin split, which Spark makes repeatable by sorting every row
+    first) keeps the spread cheap.
     """
     if df.isStreaming:
         return df
@@ -51,7 +57,8 @@ def prepare_posts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     timestamp = (
         F.col("timestamp").cast("timestamp") if has_timestamp else parse_timestamp(F.col("datetime"))
     )
-    posts = spread_thin_input(raw, "tweet_id").select(
+    spread = spread_thin_input(raw, *[c for c in SPREAD_KEYS if c in raw.columns])
+    posts = spread.select(
         F.col("tweet_id").cast("bigint").alias("tweet_id"),
         F.col("user").cast("string").alias("user"),
         F.col("text").cast("string").alias("text"),

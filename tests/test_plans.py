@@ -76,6 +76,7 @@ def test_prepare_posts_adds_no_shuffle_on_wide_input(wide_raw):
 def test_thin_input_is_spread_once(spark, folder):
     raw = read_table(spark, f"{folder}/tweets.parquet", RAW_POSTS_DDL)
     assert plan_of(prepare_posts(raw)).count("Exchange hashpartitioning(tweet_id") == 1
+    assert plan_of(prepare_posts(raw)).count("Exchange") == 1
 
 
 def test_cleaning_chain_appears_once(wide_raw):
