@@ -7,6 +7,7 @@ driver can reach, never a machine-local temporary folder. The session's
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,12 +16,17 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none, rather than falling back to a local
-    folder that other machines could not see.
+    On a cluster this raises when the session names none, rather than
+    falling back to a machine-local folder that other executors could not
+    see. A ``local`` master runs every task on this machine, so there a
+    fresh temporary folder is made the session's checkpoint folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="postmood-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder that all "
