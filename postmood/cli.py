@@ -12,6 +12,7 @@ Commands:
     words-by-sentiment [--positive|--negative] [--min-samples N] [--max N]
     users-by-sentiment [--positive|--negative] [--min-samples N] [--max N]
     sentiment-of-tweet TEXT
+    ingest OUT_DIR            write OUT_DIR/posts and OUT_DIR/quarantine
 
 The posts are read with the declared six-column schema (polarity, tweet_id,
 datetime, query, user, text); nothing is inferred. Results are printed as
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postmood.operators import lookups, rankings, scoring, summaries
 from postmood.operators.posts import prepare_posts
+from postmood.plans.ingest import ingest_path
 from postmood.sources.posts import read_raw_posts
 
 
@@ -56,11 +58,16 @@ def build_parser() -> argparse.ArgumentParser:
 
     tweet = commands.add_parser("sentiment-of-tweet", help="lexicon entry of each word of a text")
     tweet.add_argument("tweet")
+
+    ingest = commands.add_parser("ingest", help="write the posts table and a quarantine of bad rows")
+    ingest.add_argument("out_dir")
     return parser
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """The result of one parsed command, as a DataFrame."""
+    if args.command == "ingest":
+        return ingest_path(spark, args.posts, args.out_dir, args.format)
     posts = prepare_posts(read_raw_posts(spark, args.posts, args.format))
     if args.command == "sentiment-at-hour":
         return lookups.sentiment_at_hour(posts, args.hour)

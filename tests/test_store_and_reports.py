@@ -184,3 +184,20 @@ def test_jobs_read_whole_tables(spark, data_dir):
     assert lexicon.agg(F.sum("count")).first()[0] == occurrences
     means = lexicon.where(F.col("avg_sentiment").isNotNull()).agg(F.min("avg_sentiment"), F.max("avg_sentiment")).first()
     assert -1.0 <= means[0] <= means[1] <= 1.0
+
+
+def test_ingest_writes_posts_and_quarantine(spark, scratch, data_dir):
+    from postmood.operators import quarantine_bad_rows as bad_rows
+    from postmood.plans.ingest import ingest_path, store_lexicon
+
+    raw_path = f"{data_dir}/odd/tweets.parquet"
+    counts = {r.reason: r.rows for r in ingest_path(spark, raw_path, f"{scratch}/out").collect()}
+    raw = read_table(spark, raw_path, RAW_POSTS_DDL)
+    quarantined = bad_rows(raw)
+    assert spark.read.parquet(f"{scratch}/out/quarantine").count() == quarantined.count()
+    assert spark.read.parquet(f"{scratch}/out/posts").count() == raw.count() - quarantined.count()
+    exploded = quarantined.select(F.explode("reasons").alias("r")).groupBy("r").count().collect()
+    assert counts == {r.r: r["count"] for r in exploded}
+    lexicon = store_lexicon(spark, f"{scratch}/out/posts", f"{scratch}/lexicon")
+    posts = spark.read.parquet(f"{scratch}/out/posts")
+    assert lexicon.agg(F.sum("count")).first()[0] == posts.agg(F.sum(F.size("tokens"))).first()[0]
