@@ -153,11 +153,11 @@ def top_negative_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def requested_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.sentiment_of_words(lexicon_table(spark, tables_dir), word_probes(spark, tables_dir))
+    return lookups.lookup_words_in_posts(posts_table(spark, tables_dir), word_probes(spark, tables_dir))
 
 
 def requested_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.sentiment_of_users(author_table(spark, tables_dir), user_probes(spark, tables_dir))
+    return lookups.lookup_users_in_posts(posts_table(spark, tables_dir), user_probes(spark, tables_dir))
 
 
 def probe_text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
