@@ -59,7 +59,9 @@ def build_parser() -> argparse.ArgumentParser:
     tweet = commands.add_parser("sentiment-of-tweet", help="lexicon entry of each word of a text")
     tweet.add_argument("tweet")
 
-    ingest = commands.add_parser("ingest", help="write the posts table and a quarantine of bad rows")
+    ingest = commands.add_parser(
+        "ingest", help="write the posts table and a quarantine of bad rows"
+    )
     ingest.add_argument("out_dir")
     return parser
 

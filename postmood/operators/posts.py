@@ -54,9 +54,10 @@ def prepare_posts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     has_timestamp = "timestamp" in raw.columns
     required = ["polarity", "tweet_id", "user", "text"] + ([] if has_timestamp else ["datetime"])
     require_columns(raw, required + list(keep), "raw posts")
-    timestamp = (
-        F.col("timestamp").cast("timestamp") if has_timestamp else parse_timestamp(F.col("datetime"))
-    )
+    if has_timestamp:
+        timestamp = F.col("timestamp").cast("timestamp")
+    else:
+        timestamp = parse_timestamp(F.col("datetime"))
     spread = spread_thin_input(raw, *[c for c in SPREAD_KEYS if c in raw.columns])
     posts = spread.select(
         F.col("tweet_id").cast("bigint").alias("tweet_id"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmood.functions.labels import is_valid_polarity
@@ -24,7 +24,7 @@ def polarity_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-def datetime_zone(c: str = "datetime"):
+def datetime_zone(c: str = "datetime") -> Column:
     """The fifth of six space-separated fields of the date string, else NULL."""
     parts = F.split(F.col(c), " ")
     return F.when(F.size(parts) == 6, F.get(parts, 4))
@@ -110,4 +110,5 @@ def sample_tweets(
     if not 0.0 <= fraction <= 1.0:
         raise ValueError(f"fraction must lie in [0, 1], got {fraction}")
     require_columns(raw, RAW_POSTS_COLUMNS, "raw posts")
-    return raw.select(*RAW_POSTS_COLUMNS).sample(withReplacement=False, fraction=fraction, seed=seed)
+    columns = raw.select(*RAW_POSTS_COLUMNS)
+    return columns.sample(withReplacement=False, fraction=fraction, seed=seed)

@@ -21,7 +21,10 @@ DEFAULT_LIMIT = 20
 
 def _order(columns: Sequence[str], ascending: bool | Sequence[bool]) -> list[Column]:
     flags = [ascending] * len(columns) if isinstance(ascending, bool) else list(ascending)
-    return [F.col(c).asc_nulls_last() if up else F.col(c).desc_nulls_last() for c, up in zip(columns, flags)]
+    return [
+        F.col(c).asc_nulls_last() if up else F.col(c).desc_nulls_last()
+        for c, up in zip(columns, flags)
+    ]
 
 
 def top_k(
@@ -96,7 +99,8 @@ def most_frequent_words(lexicon: DataFrame, limit: int = DEFAULT_LIMIT) -> DataF
 
     Columns: ``rank, word, count, avg_sentiment``.
     """
-    return top_k(lexicon, ["count", "word"], [False, True], limit, ["word", "count", "avg_sentiment"])
+    columns = ["word", "count", "avg_sentiment"]
+    return top_k(lexicon, ["count", "word"], [False, True], limit, columns)
 
 
 def most_active_users(users: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
@@ -104,7 +108,8 @@ def most_active_users(users: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame
 
     Columns: ``rank, user, count, avg_sentiment``.
     """
-    return top_k(users, ["count", "user"], [False, True], limit, ["user", "count", "avg_sentiment"])
+    columns = ["user", "count", "avg_sentiment"]
+    return top_k(users, ["count", "user"], [False, True], limit, columns)
 
 
 def top_words_per_hour(

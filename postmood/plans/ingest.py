@@ -47,4 +47,5 @@ def ingest_path(
 def store_lexicon(spark: SparkSession, posts_dir: str, lexicon_dir: str) -> DataFrame:
     """Build the lexicon from a stored posts table and store it for lookups."""
     store = LexiconStore(spark, lexicon_dir)
-    return store.store(word_sentiments(spark.read.parquet(posts_dir)), batch_id=f"posts:{posts_dir}")
+    lexicon = word_sentiments(spark.read.parquet(posts_dir))
+    return store.store(lexicon, batch_id=f"posts:{posts_dir}")

@@ -69,7 +69,8 @@ class LexiconStore:
     def _commit(self, lexicon: DataFrame, batch_id: str) -> DataFrame:
         current = self.version()
         version = 0 if current is None else current + 1
-        lexicon.select(*LEXICON_COLUMNS).write.mode("overwrite").parquet(self._snapshot_path(version))
+        snapshot = self._snapshot_path(version)
+        lexicon.select(*LEXICON_COLUMNS).write.mode("overwrite").parquet(snapshot)
         entry = self.spark.createDataFrame([(batch_id, version)], LEDGER_DDL)
         entry.coalesce(1).write.mode("append").parquet(self._ledger_path)
         return self.read()

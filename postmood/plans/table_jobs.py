@@ -153,15 +153,21 @@ def top_negative_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def requested_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.lookup_words_in_posts(posts_table(spark, tables_dir), word_probes(spark, tables_dir))
+    return lookups.lookup_words_in_posts(
+        posts_table(spark, tables_dir), word_probes(spark, tables_dir)
+    )
 
 
 def requested_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.lookup_users_in_posts(posts_table(spark, tables_dir), user_probes(spark, tables_dir))
+    return lookups.lookup_users_in_posts(
+        posts_table(spark, tables_dir), user_probes(spark, tables_dir)
+    )
 
 
 def probe_text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scoring.sentiment_of_tweets(lexicon_table(spark, tables_dir), probe_texts(spark, tables_dir))
+    return scoring.sentiment_of_tweets(
+        lexicon_table(spark, tables_dir), probe_texts(spark, tables_dir)
+    )
 
 
 def example_text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,11 +190,15 @@ def best_words_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def probe_text_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scoring.probe_text_summary(lexicon_table(spark, tables_dir), probe_texts(spark, tables_dir))
+    return scoring.probe_text_summary(
+        lexicon_table(spark, tables_dir), probe_texts(spark, tables_dir)
+    )
 
 
 def cleaned_probe_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scoring.score_texts_cleaned(lexicon_table(spark, tables_dir), probe_texts(spark, tables_dir))
+    return scoring.score_texts_cleaned(
+        lexicon_table(spark, tables_dir), probe_texts(spark, tables_dir)
+    )
 
 
 def manual_post_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -329,12 +329,14 @@ labels AS (SELECT CAST(unnest([0, 4]) AS INTEGER) AS polarity)
 SELECT l.polarity, count(p.polarity) AS rows, count(p.predicted) AS predicted,
        count(*) FILTER (WHERE p.predicted = p.polarity) AS correct,
        CASE WHEN count(p.predicted) > 0
-            THEN count(*) FILTER (WHERE p.predicted = p.polarity) / count(p.predicted) END AS accuracy
+            THEN count(*) FILTER (WHERE p.predicted = p.polarity) / count(p.predicted)
+       END AS accuracy
 FROM labels l LEFT JOIN predictions p ON l.polarity = p.polarity
 GROUP BY l.polarity
 """
 
-MERGED_LEXICON_SQL = f"""WITH all_posts AS (SELECT * FROM tweets UNION ALL SELECT * FROM manual_tweets),
+MERGED_LEXICON_SQL = f"""WITH
+all_posts AS (SELECT * FROM tweets UNION ALL SELECT * FROM manual_tweets),
 {_posts_cte('all_posts')},
 {_words_cte()},
 {_LEXICON_CTE}

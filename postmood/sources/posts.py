@@ -52,7 +52,9 @@ def read_table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return spark.read.schema(ddl).parquet(path)
 
 
-def read_raw_posts(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
+def read_raw_posts(
+    spark: SparkSession, path: str, fmt: str = "parquet", **options: str
+) -> DataFrame:
     """Read labelled posts in the six-column layout from Parquet or CSV."""
     if fmt == "csv":
         return read_posts_csv(spark, path, **options)
@@ -98,7 +100,12 @@ def write_posts_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> No
 def with_declared_types(df: DataFrame) -> DataFrame:
     """Project the six raw columns with their declared types, in order."""
     require_columns(df, RAW_POSTS_COLUMNS, "raw posts")
-    types = dict(
-        polarity="int", tweet_id="bigint", datetime="string", query="string", user="string", text="string"
-    )
+    types = {
+        "polarity": "int",
+        "tweet_id": "bigint",
+        "datetime": "string",
+        "query": "string",
+        "user": "string",
+        "text": "string",
+    }
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in types.items()])

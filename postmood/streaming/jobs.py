@@ -178,7 +178,9 @@ def start_top_words(
         )
         return ranked.select(*RANKING_COLUMNS)
 
-    writer = running.writeStream.outputMode("complete").foreachBatch(batch_writer(ranking_dir, rank))
+    writer = running.writeStream.outputMode("complete").foreachBatch(
+        batch_writer(ranking_dir, rank)
+    )
     return _start(writer, checkpoint_dir, available_now, processing_time, "top_words")
 
 

@@ -61,8 +61,6 @@ ORDERED = {"example_text_scores"}
 
 
 def _norm(value):
-    if isinstance(value, float):
-        return None if math.isnan(value) else float(f"{value:.12g}")
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, datetime.datetime):
@@ -70,13 +68,25 @@ def _norm(value):
     return value
 
 
-def _key(row):
-    return tuple((v is None, repr(type(v)), v if v is not None else 0) for v in row)
+def _sort_key(row):
+    # Doubles are coarsened only for ordering; the comparison below uses a tolerance.
+    return tuple(
+        (v is None, repr(type(v)), round(v, 6) if isinstance(v, float) else (v if v is not None else 0))
+        for v in row
+    )
 
 
 def _rows(rows, ordered):
     normed = [tuple(_norm(v) for v in r) for r in rows]
-    return normed if ordered else sorted(normed, key=_key)
+    return normed if ordered else sorted(normed, key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -98,4 +108,5 @@ def test_job_matches_reference_sql(spark, tables, name):
     assert [c.lower() for c in result.columns] == [c.lower() for c in df.columns]
     want = _rows(result.fetchall(), name in ORDERED)
     assert len(got) == len(want)
-    assert got == want
+    mismatched = [(g, w) for g, w in zip(got, want) if not _same(g, w)]
+    assert not mismatched, mismatched[:5]
