@@ -16,6 +16,14 @@ from postmood.operators.posts import prepare_posts
 from postmood.sources.posts import require_columns
 
 MAX_PROBE_CHARS = 140
+# Word means lie in [-1, 1]; summing them as decimals with 18 fractional
+# digits is exact, so a text's sum does not depend on the order rows arrive.
+EXACT_SUM_TYPE = "decimal(38,18)"
+
+
+def exact_sum(c: Column) -> Column:
+    """Sum of doubles that is the same whatever order Spark adds them in."""
+    return F.sum(c.cast(EXACT_SUM_TYPE)).cast("double")
 
 
 def probe_length_guard(texts: DataFrame, max_chars: int = MAX_PROBE_CHARS) -> DataFrame:
@@ -131,7 +139,7 @@ def probe_text_summary(
     summary = scored.groupBy("text_id").agg(
         F.count("word").cast("int").alias("words"),
         F.count_if(found).cast("int").alias("found_words"),
-        F.sum(F.when(found, F.col("entry_avg"))).alias("found_sentiment_sum"),
+        exact_sum(F.when(found, F.col("entry_avg"))).alias("found_sentiment_sum"),
     )
     return summary.withColumn(
         "found_sentiment_mean",
@@ -197,7 +205,7 @@ def lexicon_heldout_accuracy(lexicon: DataFrame, raw_posts: DataFrame) -> DataFr
     )
     scored = words.join(_lexicon_entries(lexicon), on="word", how="left")
     per_post = scored.groupBy("row_id", "polarity").agg(
-        F.sum(F.when(F.col("found"), F.col("entry_avg"))).alias("score")
+        exact_sum(F.when(F.col("found"), F.col("entry_avg"))).alias("score")
     )
     predicted = per_post.select(
         "polarity",
