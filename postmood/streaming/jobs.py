@@ -8,7 +8,9 @@ and the keyed tables use per-batch folders that a replayed batch overwrites.
 
 The ``start_*`` functions return the running ``StreamingQuery``; pass
 ``available_now=True`` (the default) to process what has arrived and stop,
-or a ``processing_time`` such as ``"1 minute"`` to keep running.
+or a ``processing_time`` such as ``"1 minute"`` to keep running. An optional
+``query_name`` names the query; names must be unique among the session's
+active queries.
 """
 
 from __future__ import annotations
@@ -67,9 +69,11 @@ def _start(
     checkpoint_dir: str,
     available_now: bool,
     processing_time: str | None,
-    name: str,
+    query_name: str | None,
 ) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint_dir).queryName(name)
+    writer = writer.option("checkpointLocation", checkpoint_dir)
+    if query_name:
+        writer = writer.queryName(query_name)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
@@ -83,6 +87,7 @@ def start_ingest_posts(
     checkpoint_dir: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    query_name: str | None = None,
 ) -> StreamingQuery:
     """Append every arriving raw row, converted as in ``prepare_posts``, to ``posts_dir``.
 
@@ -92,7 +97,7 @@ def start_ingest_posts(
     """
     posts = prepare_posts(raw_stream).select(*POSTS_COLUMNS)
     writer = posts.writeStream.format("parquet").outputMode("append").option("path", posts_dir)
-    return _start(writer, checkpoint_dir, available_now, processing_time, "ingest_posts")
+    return _start(writer, checkpoint_dir, available_now, processing_time, query_name)
 
 
 def start_word_sentiments(
@@ -101,6 +106,7 @@ def start_word_sentiments(
     checkpoint_dir: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    query_name: str | None = None,
 ) -> StreamingQuery:
     """Keep the word lexicon up to date; read it with ``read_latest_rows(.., ["word"], ..)``.
 
@@ -113,7 +119,7 @@ def start_word_sentiments(
     writer = running.writeStream.outputMode("update").foreachBatch(
         batch_writer(table_dir, lambda df: with_mean(df).select(*LEXICON_COLUMNS))
     )
-    return _start(writer, checkpoint_dir, available_now, processing_time, "word_sentiments")
+    return _start(writer, checkpoint_dir, available_now, processing_time, query_name)
 
 
 def start_user_sentiments(
@@ -122,6 +128,7 @@ def start_user_sentiments(
     checkpoint_dir: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    query_name: str | None = None,
 ) -> StreamingQuery:
     """Keep per-author counts and means up to date (NULL authors left out)."""
     posts = prepare_posts(raw_stream).where(F.col("user").isNotNull())
@@ -129,7 +136,7 @@ def start_user_sentiments(
     writer = running.writeStream.outputMode("update").foreachBatch(
         batch_writer(table_dir, lambda df: with_mean(df).select(*USER_COLUMNS))
     )
-    return _start(writer, checkpoint_dir, available_now, processing_time, "user_sentiments")
+    return _start(writer, checkpoint_dir, available_now, processing_time, query_name)
 
 
 def start_sentiment_by_hour(
@@ -138,6 +145,7 @@ def start_sentiment_by_hour(
     checkpoint_dir: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    query_name: str | None = None,
 ) -> StreamingQuery:
     """Keep the UTC hour-of-day means up to date.
 
@@ -150,7 +158,7 @@ def start_sentiment_by_hour(
     writer = running.writeStream.outputMode("update").foreachBatch(
         batch_writer(table_dir, lambda df: with_mean(df).select(*HOUR_COLUMNS))
     )
-    return _start(writer, checkpoint_dir, available_now, processing_time, "sentiment_by_hour")
+    return _start(writer, checkpoint_dir, available_now, processing_time, query_name)
 
 
 def start_top_words(
@@ -161,6 +169,7 @@ def start_top_words(
     limit: int = 20,
     available_now: bool = True,
     processing_time: str | None = None,
+    query_name: str | None = None,
 ) -> StreamingQuery:
     """Publish the most positive words after every batch.
 
@@ -181,7 +190,7 @@ def start_top_words(
     writer = running.writeStream.outputMode("complete").foreachBatch(
         batch_writer(ranking_dir, rank)
     )
-    return _start(writer, checkpoint_dir, available_now, processing_time, "top_words")
+    return _start(writer, checkpoint_dir, available_now, processing_time, query_name)
 
 
 def start_score_texts(
@@ -191,6 +200,7 @@ def start_score_texts(
     checkpoint_dir: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    query_name: str | None = None,
 ) -> StreamingQuery:
     """Score arriving texts word by word against a lexicon built beforehand.
 
@@ -200,7 +210,7 @@ def start_score_texts(
     """
     scored = sentiment_of_tweets(lexicon, texts_stream).select(*SCORE_COLUMNS)
     writer = scored.writeStream.format("parquet").outputMode("append").option("path", scores_dir)
-    return _start(writer, checkpoint_dir, available_now, processing_time, "score_texts")
+    return _start(writer, checkpoint_dir, available_now, processing_time, query_name)
 
 
 def start_event_time_windows(
@@ -211,6 +221,7 @@ def start_event_time_windows(
     allowed_lateness: str = "6 hours",
     available_now: bool = True,
     processing_time: str | None = None,
+    query_name: str | None = None,
 ) -> StreamingQuery:
     """Mean label per calendar window of event time, closed by a watermark.
 
@@ -234,4 +245,4 @@ def start_event_time_windows(
         "avg_sentiment",
     )
     writer = out.writeStream.format("parquet").outputMode("append").option("path", windows_dir)
-    return _start(writer, checkpoint_dir, available_now, processing_time, "event_time_windows")
+    return _start(writer, checkpoint_dir, available_now, processing_time, query_name)
