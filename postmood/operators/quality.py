@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postmood.functions.labels import is_valid_polarity
 from postmood.functions.time import parse_timestamp
+from postmood.operators.posts import SPREAD_KEYS, spread_thin_input
 from postmood.sources.posts import RAW_POSTS_COLUMNS, require_columns
 
 # Names of the row checks, in the order they are reported.
@@ -37,8 +38,9 @@ def datetime_zone_profile(raw: DataFrame) -> DataFrame:
     layouts) fall under a NULL zone. Columns: ``zone, rows, parsed``.
     """
     require_columns(raw, ["datetime"], "raw posts")
+    spread = spread_thin_input(raw, *[c for c in SPREAD_KEYS if c in raw.columns])
     return (
-        raw.select(datetime_zone().alias("zone"), parse_timestamp("datetime").alias("instant"))
+        spread.select(datetime_zone().alias("zone"), parse_timestamp("datetime").alias("instant"))
         .groupBy("zone")
         .agg(F.count(F.lit(1)).alias("rows"), F.count("instant").alias("parsed"))
     )
@@ -81,7 +83,8 @@ def quarantine_reasons(raw: DataFrame) -> DataFrame:
     reasons = F.array_compact(
         F.array(*[F.when(failures[name], F.lit(name)) for name in QUARANTINE_CHECKS])
     )
-    return raw.select(*RAW_POSTS_COLUMNS, reasons.alias("reasons"))
+    spread = spread_thin_input(raw, *SPREAD_KEYS)
+    return spread.select(*RAW_POSTS_COLUMNS, reasons.alias("reasons"))
 
 
 def quarantine_bad_rows(raw: DataFrame) -> DataFrame:
