@@ -101,8 +101,14 @@ def word_sentiment_by_hour(posts: DataFrame) -> DataFrame:
 
     Occurrences in posts without an instant are left out.
     """
-    timed = posts.where(F.col("timestamp").isNotNull()).withColumn(
-        "hour", utc_hour("timestamp")
+    # Posts without an instant contribute no words: their token array is
+    # emptied rather than filtered away, so the instant is parsed once, in
+    # the same projection that takes its hour.
+    timed = posts.select(
+        "tweet_id",
+        "sentiment",
+        utc_hour("timestamp").alias("hour"),
+        F.when(F.col("timestamp").isNotNull(), F.col("tokens")).alias("tokens"),
     )
     words = explode_words(timed, carry=["hour"]).select("hour", "word", "sentiment")
     return summarize(words, ["hour", "word"])
