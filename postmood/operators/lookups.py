@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from postmood.functions.time import utc_hour
 from postmood.operators.posts import explode_words
-from postmood.operators.summaries import sentiment_measures, summarize
+from postmood.operators.summaries import summarize
 from postmood.sources.posts import require_columns
 
 HOURS_OF_DAY = range(24)
@@ -40,8 +40,15 @@ def sentiment_at_hour(posts: DataFrame, hour: int = 1) -> DataFrame:
     """
     hour = check_hour(hour)
     require_columns(posts, ["timestamp", "sentiment"], "posts")
-    matching = posts.where(utc_hour("timestamp") == hour)
-    return matching.agg(*sentiment_measures()).select(
+    # Conditional measures over every post rather than a filter: one pass,
+    # and each date string is parsed once.
+    in_hour = F.coalesce(utc_hour("timestamp") == hour, F.lit(False))
+    matching = posts.select(in_hour.alias("in_hour"), "sentiment")
+    measures = [
+        F.count_if(F.col("in_hour")).alias("count"),
+        F.sum(F.when(F.col("in_hour"), F.col("sentiment"))).alias("total_sentiment"),
+    ]
+    return matching.agg(*measures).select(
         F.lit(hour).cast("int").alias("hour"),
         "count",
         "total_sentiment",

@@ -63,16 +63,26 @@ def user_sentiments(posts: DataFrame) -> DataFrame:
     return summarize(posts.where(F.col("user").isNotNull()).select("user", "sentiment"), ["user"])
 
 
+def summarize_timed(df: DataFrame, key: str) -> DataFrame:
+    """:func:`summarize` by a key derived from the instant, NULL key left out.
+
+    Rows whose instant is NULL form a NULL-key group, which is dropped after
+    the aggregate by a condition on the aggregate itself (it has no non-NULL
+    key). A plain filter on the key would be pushed back below the
+    projection and parse every date string twice.
+    """
+    grouped = df.groupBy(key).agg(*sentiment_measures(), F.count(key).alias("__timed"))
+    return with_mean(grouped.where(F.col("__timed") > 0).drop("__timed"))
+
+
 def sentiment_by_hour(posts: DataFrame) -> DataFrame:
     """Per UTC hour of day with at least one post: ``hour, count, total, avg``.
 
     Posts whose date did not parse are left out.
     """
     require_columns(posts, ["timestamp", "sentiment"], "posts")
-    hourly = posts.where(F.col("timestamp").isNotNull()).select(
-        utc_hour("timestamp").alias("hour"), "sentiment"
-    )
-    return summarize(hourly, ["hour"])
+    hourly = posts.select(utc_hour("timestamp").alias("hour"), "sentiment")
+    return summarize_timed(hourly, "hour")
 
 
 def sentiment_by_date(posts: DataFrame) -> DataFrame:
@@ -81,10 +91,8 @@ def sentiment_by_date(posts: DataFrame) -> DataFrame:
     Late-arriving rows count on the date of their own instant.
     """
     require_columns(posts, ["timestamp", "sentiment"], "posts")
-    daily = posts.where(F.col("timestamp").isNotNull()).select(
-        utc_date("timestamp").alias("date"), "sentiment"
-    )
-    return summarize(daily, ["date"])
+    daily = posts.select(utc_date("timestamp").alias("date"), "sentiment")
+    return summarize_timed(daily, "date")
 
 
 def column_sum(df: DataFrame, column: str = "sentiment") -> DataFrame:
