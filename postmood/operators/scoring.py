@@ -141,15 +141,14 @@ def probe_text_summary(
         F.count_if(found).cast("int").alias("found_words"),
         exact_sum(F.when(found, F.col("entry_avg"))).alias("found_sentiment_sum"),
     )
-    return summary.withColumn(
-        "found_sentiment_mean",
-        F.when(
-            F.col("found_words") > 0,
-            F.try_divide(F.col("found_sentiment_sum"), F.col("found_words")),
-        ),
-    ).withColumn(
-        "found_sentiment_sum",
-        F.when(F.col("found_words") > 0, F.col("found_sentiment_sum")),
+    any_found = F.col("found_words") > 0
+    total = F.col("found_sentiment_sum")
+    return summary.select(
+        "text_id",
+        "words",
+        "found_words",
+        F.when(any_found, total).alias("found_sentiment_sum"),
+        F.when(any_found, F.try_divide(total, F.col("found_words"))).alias("found_sentiment_mean"),
     )
 
 
@@ -209,7 +208,9 @@ def lexicon_heldout_accuracy(lexicon: DataFrame, raw_posts: DataFrame) -> DataFr
     )
     predicted = per_post.select(
         "polarity",
-        F.when(F.col("score") > 0, F.lit(4)).when(F.col("score") < 0, F.lit(0)).alias("predicted"),
+        F.when(F.col("score") > 0, F.lit(4))
+        .when(F.col("score") < 0, F.lit(0))
+        .alias("predicted"),
     )
     stats = predicted.groupBy("polarity").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -223,4 +224,4 @@ def lexicon_heldout_accuracy(lexicon: DataFrame, raw_posts: DataFrame) -> DataFr
         F.coalesce("predicted", F.lit(0).cast("bigint")).alias("predicted"),
         F.coalesce("correct", F.lit(0).cast("bigint")).alias("correct"),
         F.try_divide(F.col("correct"), F.col("predicted")).alias("accuracy"),
-    ).orderBy("polarity")
+    )
