@@ -200,3 +200,37 @@ def test_stream_reads_csv_sources(spark, scratch):
     got = spark.read.parquet(out).select("tweet_id", "sentiment", F.size("tokens").alias("n"))
     want = prepare_posts(df).select("tweet_id", "sentiment", F.size("tokens").alias("n"))
     _same(got, want)
+
+
+@pytest.mark.parametrize("stop_after", [0.0, 1.5, 4.0])
+def test_stop_at_any_moment_then_restart(spark, scratch, stop_after):
+    """Stop a continuously triggered job at an arbitrary moment, then finish the rest."""
+    import time
+
+    source = f"{scratch}/source"
+    batches = [_posts(i * 30, 30) for i in range(5)]
+    for i, rows in enumerate(batches):
+        _deliver(spark, source, f"f{i}", rows)
+    posts_dir, lexicon_dir = f"{scratch}/posts", f"{scratch}/lexicon"
+
+    def start(continuous: bool):
+        trigger = {"processing_time": "0 seconds"} if continuous else {}
+        return (
+            start_ingest_posts(
+                raw_posts_stream(spark, source, max_files_per_trigger=1), posts_dir, f"{scratch}/cp1", **trigger
+            ),
+            start_word_sentiments(
+                raw_posts_stream(spark, source, max_files_per_trigger=1), lexicon_dir, f"{scratch}/cp2", **trigger
+            ),
+        )
+
+    running = start(continuous=True)
+    time.sleep(stop_after)
+    for query in running:
+        query.stop()
+    for query in start(continuous=False):
+        query.awaitTermination()
+    everything = spark.createDataFrame([r for b in batches for r in b], RAW_POSTS_DDL)
+    _same(spark.read.parquet(posts_dir), prepare_posts(everything))
+    got = read_latest_rows(spark, lexicon_dir, ["word"], LEXICON_COLUMNS)
+    _same(got, word_sentiments(prepare_posts(everything)).select(*LEXICON_COLUMNS))
