@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postmood.operators import lookups, rankings, scoring, summaries
 from postmood.operators.posts import prepare_posts
 from postmood.plans.ingest import ingest_path
-from postmood.sources.posts import read_raw_posts
+from postmood.sources.posts import read_raw_posts, spread_small_scan
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -70,7 +70,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """The result of one parsed command, as a DataFrame."""
     if args.command == "ingest":
         return ingest_path(spark, args.posts, args.out_dir, args.format)
-    posts = prepare_posts(read_raw_posts(spark, args.posts, args.format))
+    posts = prepare_posts(spread_small_scan(read_raw_posts(spark, args.posts, args.format)))
     if args.command == "sentiment-at-hour":
         return lookups.sentiment_at_hour(posts, args.hour)
     if args.command == "sentiment-of-word":

@@ -13,29 +13,6 @@ from postmood.functions.time import parse_timestamp
 from postmood.sources.posts import require_columns
 
 POSTS_COLUMNS = ("tweet_id", "user", "text", "timestamp", "sentiment", "tokens")
-# Columns hashed to spread a thin input. With the author and date string as
-# well as the id, a reused or NULL id does not gather its rows in one task;
-# the long text is left out because hashing it costs more than it spreads.
-SPREAD_KEYS = ("tweet_id", "user", "datetime")
-
-
-def spread_thin_input(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-spread rows by ``keys`` when ``df`` has fewer partitions than cores.
-
-    A single small file is often one Parquet row group, which Spark reads
-    in one task; the text work that follows would then run on one core.
-    On large inputs the scan already has at least as many partitions as the
-    cluster has cores, and this returns ``df`` unchanged, adding no shuffle.
-    Streaming inputs are returned unchanged. Hashing (rather than a
-    round-robin split, which Spark makes repeatable by sorting every row
-    first) keeps the spread cheap.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys)
 
 
 def prepare_posts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -46,10 +23,8 @@ def prepare_posts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     cleaned text only feeds ``tokens``. A date that does not parse gives a
     NULL ``timestamp`` and the row stays. Repeated rows and repeated or NULL
     ids are kept as they are and never paired with each other, so this is a
-    projection over the scan with no shuffle (unless the input is too
-    thin to use every core, see :func:`spread_thin_input`). If ``raw``
-    already has a ``timestamp`` column it is used instead of parsing
-    ``datetime``.
+    projection over the scan with no shuffle. If ``raw`` already has a
+    ``timestamp`` column it is used instead of parsing ``datetime``.
     """
     has_timestamp = "timestamp" in raw.columns
     required = ["polarity", "tweet_id", "user", "text"] + ([] if has_timestamp else ["datetime"])
@@ -58,8 +33,7 @@ def prepare_posts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         timestamp = F.col("timestamp").cast("timestamp")
     else:
         timestamp = parse_timestamp(F.col("datetime"))
-    spread = spread_thin_input(raw, *[c for c in SPREAD_KEYS if c in raw.columns])
-    posts = spread.select(
+    posts = raw.select(
         F.col("tweet_id").cast("bigint").alias("tweet_id"),
         F.col("user").cast("string").alias("user"),
         F.col("text").cast("string").alias("text"),

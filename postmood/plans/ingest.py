@@ -16,7 +16,7 @@ from postmood.operators.posts import prepare_posts
 from postmood.operators.quality import passing_rows, quarantine_bad_rows
 from postmood.operators.summaries import word_sentiments
 from postmood.plans.lexicon_store import LexiconStore
-from postmood.sources.posts import read_raw_posts
+from postmood.sources.posts import read_raw_posts, spread_small_scan
 
 
 def ingest_posts(
@@ -41,7 +41,8 @@ def ingest_path(
     spark: SparkSession, raw_path: str, out_dir: str, fmt: str = "parquet"
 ) -> DataFrame:
     """:func:`ingest_posts` over raw posts read with the declared schema."""
-    return ingest_posts(spark, read_raw_posts(spark, raw_path, fmt), out_dir)
+    raw = spread_small_scan(read_raw_posts(spark, raw_path, fmt))
+    return ingest_posts(spark, raw, out_dir)
 
 
 def store_lexicon(spark: SparkSession, posts_dir: str, lexicon_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from postmood.sources.posts import (
     USER_PROBES_DDL,
     WORD_PROBES_DDL,
     read_table,
+    spread_small_scan,
 )
 from postmood.sources.storage import new_run_dir
 
@@ -35,6 +36,11 @@ def raw_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, f"{tables_dir}/tweets.parquet", RAW_POSTS_DDL)
 
 
+def spread_raw_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw posts, spread over every core when the table is too small to be."""
+    return spread_small_scan(raw_posts(spark, tables_dir))
+
+
 def manual_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, f"{tables_dir}/manual_tweets.parquet", RAW_POSTS_DDL)
 
@@ -52,7 +58,7 @@ def user_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def posts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return posts.prepare_posts(raw_posts(spark, tables_dir))
+    return posts.prepare_posts(spread_raw_posts(spark, tables_dir))
 
 
 def lexicon_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,17 +73,19 @@ def author_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaned_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = raw_posts(spark, tables_dir)
+    raw = spread_raw_posts(spark, tables_dir)
     return raw.select("tweet_id", "text", clean_text("text").alias("clean"))
 
 
 def tokenized_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cleaned = raw_posts(spark, tables_dir).select("tweet_id", clean_text("text").alias("clean"))
+    raw = spread_raw_posts(spark, tables_dir)
+    cleaned = raw.select("tweet_id", clean_text("text").alias("clean"))
     return cleaned.select("tweet_id", "clean", tokenize("clean").alias("tokens"))
 
 
 def stop_words_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cleaned = raw_posts(spark, tables_dir).select("tweet_id", clean_text("text").alias("clean"))
+    raw = spread_raw_posts(spark, tables_dir)
+    cleaned = raw.select("tweet_id", clean_text("text").alias("clean"))
     tokens = cleaned.select("tweet_id", tokenize("clean").alias("tokens_in"))
     return tokens.select("tweet_id", "tokens_in", remove_stop_words("tokens_in").alias("tokens"))
 
@@ -88,7 +96,7 @@ def scaled_polarities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parsed_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = raw_posts(spark, tables_dir)
+    raw = spread_raw_posts(spark, tables_dir)
     instant = epoch_seconds(parse_timestamp("datetime"))
     return raw.select("tweet_id", "datetime", instant.alias("epoch_seconds"))
 
@@ -125,7 +133,7 @@ def hourly_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepared = posts.prepare_posts(raw_posts(spark, tables_dir), keep=["polarity"])
+    prepared = posts.prepare_posts(spread_raw_posts(spark, tables_dir), keep=["polarity"])
     return summaries.word_polarity_counts(prepared)
 
 
@@ -214,7 +222,7 @@ def heldout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def classifier_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     model_path = f"{new_run_dir(spark, 'polarity-model')}/model"
     return polarity_classifier(
-        raw_posts(spark, tables_dir), manual_posts(spark, tables_dir), model_path
+        spread_raw_posts(spark, tables_dir), manual_posts(spark, tables_dir), model_path
     )
 
 
@@ -238,7 +246,7 @@ def polarity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.datetime_zone_profile(raw_posts(spark, tables_dir))
+    return quality.datetime_zone_profile(spread_raw_posts(spark, tables_dir))
 
 
 def repeated_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,7 +254,7 @@ def repeated_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quarantine_bad_rows(raw_posts(spark, tables_dir))
+    return quality.quarantine_bad_rows(spread_raw_posts(spark, tables_dir))
 
 
 def sampled_posts(spark: SparkSession, tables_dir: str) -> DataFrame:

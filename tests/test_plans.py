@@ -73,10 +73,16 @@ def test_prepare_posts_adds_no_shuffle_on_wide_input(wide_raw):
     assert "Exchange" not in plan_of(prepare_posts(wide_raw))
 
 
-def test_thin_input_is_spread_once(spark, folder):
-    raw = read_table(spark, f"{folder}/tweets.parquet", RAW_POSTS_DDL)
-    assert plan_of(prepare_posts(raw)).count("Exchange hashpartitioning(tweet_id") == 1
-    assert plan_of(prepare_posts(raw)).count("Exchange") == 1
+def test_small_table_is_spread_once(spark, folder):
+    plan = plan_of(table_jobs.posts_table(spark, folder))
+    assert plan.count("Exchange hashpartitioning(tweet_id") == 1
+    assert plan.count("Exchange") == 1
+
+
+def test_wide_scan_is_not_spread(wide_raw):
+    from postmood.sources import spread_small_scan
+
+    assert spread_small_scan(wide_raw) is wide_raw
 
 
 def test_cleaning_chain_appears_once(wide_raw):
