@@ -204,11 +204,15 @@ def start_score_texts(
 ) -> StreamingQuery:
     """Score arriving texts word by word against a lexicon built beforehand.
 
-    ``lexicon`` is a static DataFrame, typically read from a stored table;
-    each batch of texts is left-joined to it. Over-long and NULL texts give
-    no rows. Scored rows are appended to ``scores_dir`` exactly once.
+    ``lexicon`` is a static DataFrame, typically read from a stored table.
+    A static side is otherwise evaluated again for every micro-batch, so it
+    is persisted once here and every batch joins the same copy; Spark
+    re-reads it from its source only if executors lose it. Over-long and
+    NULL texts give no rows. Scored rows are appended to ``scores_dir``
+    exactly once.
     """
-    scored = sentiment_of_tweets(lexicon, texts_stream).select(*SCORE_COLUMNS)
+    loaded = lexicon.select("word", "count", "avg_sentiment").persist()
+    scored = sentiment_of_tweets(loaded, texts_stream).select(*SCORE_COLUMNS)
     writer = scored.writeStream.format("parquet").outputMode("append").option("path", scores_dir)
     return _start(writer, checkpoint_dir, available_now, processing_time, query_name)
 
