@@ -54,8 +54,23 @@ PROBE_WHITESPACE = (
 
 
 def _char_class(chars: str) -> str:
-    """A regular-expression character class matching exactly ``chars``."""
-    return "[" + "".join(f"\\u{ord(ch):04x}" for ch in chars) + "]"
+    """A regular-expression character class matching exactly ``chars``.
+
+    Consecutive code points become one range: Java tests a class member by
+    member, so a class of a few ranges runs faster than one of many single
+    characters.
+    """
+    points = sorted({ord(ch) for ch in chars})
+    runs: list[list[int]] = []
+    for point in points:
+        if runs and point == runs[-1][1] + 1:
+            runs[-1][1] = point
+        else:
+            runs.append([point, point])
+    members = [
+        f"\\u{lo:04x}" if lo == hi else f"\\u{lo:04x}-\\u{hi:04x}" for lo, hi in runs
+    ]
+    return "[" + "".join(members) + "]"
 
 
 PROBE_WHITESPACE_RUN = _char_class(PROBE_WHITESPACE) + "+"
@@ -78,7 +93,10 @@ def clean_text(c: Column | str) -> Column:
     text = F.lower(_col(c))
     text = F.regexp_replace(text, r"^rt ", "")
     text = F.regexp_replace(text, r"https?://\S+", "")
-    text = F.regexp_replace(text, r"[^a-z0-9\s]", "")
+    # On lower-cased text \p{Alnum} (ASCII letters and digits) is a-z0-9: no
+    # character lower-cases to an ASCII capital. Java tests this two-member
+    # class several times faster than the equivalent [^a-z0-9\s].
+    text = F.regexp_replace(text, r"[^\p{Alnum}\s]", "")
     return F.regexp_replace(text, r"\s{2,}", " ")
 
 
