@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postmood.functions.reuse import reused
+
 # Spark ML's default English stop-word list
 # (StopWordsRemover.loadDefaultStopWords("english")), 181 words in its own order.
 # Kept as text so that code without a live JVM, such as SQL used in tests, can
@@ -145,6 +147,8 @@ def post_tokens(c: Column | str) -> Column:
     return remove_stop_words(tokenize(clean_text(c)))
 
 
+CLEANED_COLUMN = "__postmood_clean"
+
 def add_post_tokens(df: DataFrame, text: str = "text", out: str = "tokens") -> DataFrame:
     """Append ``out``: the cleaned, tokenized, stop-word-free tokens of ``text``.
 
@@ -153,12 +157,14 @@ def add_post_tokens(df: DataFrame, text: str = "text", out: str = "tokens") -> D
     projection separate instead of copying the four regular expressions
     into every reference, so each row is cleaned exactly once.
     """
-    cleaned = "__postmood_clean"
-    return (
-        df.withColumn(cleaned, clean_text(text))
-        .withColumn(out, remove_stop_words(tokenize(F.col(cleaned))))
-        .drop(cleaned)
-    )
+    columns = [F.col("`" + c.replace("`", "``") + "`") for c in df.columns if c != out]
+    cleaned = df.select(*columns, clean_text(text).alias(CLEANED_COLUMN))
+    tokens = reused(
+        df.sparkSession.sparkContext,
+        "post_tokens_of_cleaned",
+        lambda: remove_stop_words(tokenize(F.col(CLEANED_COLUMN))),
+    ).alias(out)
+    return cleaned.select(*columns, tokens)
 
 
 def split_probe_words(c: Column | str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postmood.functions.labels import scale_polarity
+from postmood.functions.reuse import reused
 from postmood.functions.text import add_post_tokens
 from postmood.functions.time import parse_timestamp
 from postmood.sources.posts import require_columns
@@ -32,7 +33,8 @@ def prepare_posts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     if has_timestamp:
         timestamp = F.col("timestamp").cast("timestamp")
     else:
-        timestamp = parse_timestamp(F.col("datetime"))
+        sc = raw.sparkSession.sparkContext
+        timestamp = reused(sc, "instant_of_datetime", lambda: parse_timestamp(F.col("datetime")))
     posts = raw.select(
         F.col("tweet_id").cast("bigint").alias("tweet_id"),
         F.col("user").cast("string").alias("user"),
