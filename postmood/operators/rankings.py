@@ -17,6 +17,21 @@ from postmood.sources.posts import require_columns
 
 DEFAULT_MIN_SAMPLES = 2
 DEFAULT_LIMIT = 20
+# Spark computes a top-k in every task with a buffer sized by k, so k must
+# stay small enough for that buffer to fit; a longer list is a sort, not a
+# top-k report (write the sorted summary instead).
+MAX_LIMIT = 1_000_000
+
+
+def check_limit(limit: int) -> int:
+    """``limit`` as an int, 0 for anything below 0; ``ValueError`` above ``MAX_LIMIT``."""
+    limit = max(int(limit), 0)
+    if limit > MAX_LIMIT:
+        raise ValueError(
+            f"a top-k report takes at most {MAX_LIMIT} rows, got {limit}; "
+            "sort and write the summary for a longer list"
+        )
+    return limit
 
 
 def _order(columns: Sequence[str], ascending: bool | Sequence[bool]) -> list[Column]:
@@ -39,7 +54,7 @@ def top_k(
     A ``limit`` of 0 or below returns no rows. The order should be total
     (end with a unique key) for the result to be deterministic.
     """
-    limit = max(int(limit), 0)
+    limit = check_limit(limit)
     order = _order(order_by, ascending)
     best = df.orderBy(*order).limit(limit)
     ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
@@ -124,7 +139,7 @@ def top_words_per_hour(
     so each task sends at most ``limit`` rows per hour. Columns: ``hour,
     rank, word, count, avg_sentiment``.
     """
-    limit = max(int(limit), 0)
+    limit = check_limit(limit)
     order = _order(["avg_sentiment", "count", "word"], False)
     window = Window.partitionBy("hour").orderBy(*order)
     return (
