@@ -7,11 +7,13 @@ whole-stage code generation wherever Spark supports it.
 
 from __future__ import annotations
 
+import weakref
+
+from pyspark import SparkContext
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postmood.functions.reuse import reused
-
 # Spark ML's default English stop-word list
 # (StopWordsRemover.loadDefaultStopWords("english")), 181 words in its own order.
 # Kept as text so that code without a live JVM, such as SQL used in tests, can
@@ -148,6 +150,25 @@ def post_tokens(c: Column | str) -> Column:
 
 
 CLEANED_COLUMN = "__postmood_clean"
+SPLIT_COLUMN = "__postmood_split"
+
+_REMOVERS: weakref.WeakKeyDictionary[SparkContext, StopWordsRemover] = weakref.WeakKeyDictionary()
+
+
+def _stop_word_remover(sc: SparkContext) -> StopWordsRemover:
+    """One configured remover per SparkContext; building it costs JVM round trips."""
+    remover = _REMOVERS.get(sc)
+    if remover is None:
+        remover = StopWordsRemover(
+            inputCol=SPLIT_COLUMN,
+            outputCol="tokens",
+            stopWords=list(ENGLISH_STOP_WORDS),
+            caseSensitive=False,
+            locale="en_US",
+        )
+        _REMOVERS[sc] = remover
+    return remover
+
 
 def add_post_tokens(df: DataFrame, text: str = "text", out: str = "tokens") -> DataFrame:
     """Append ``out``: the cleaned, tokenized, stop-word-free tokens of ``text``.
@@ -155,16 +176,17 @@ def add_post_tokens(df: DataFrame, text: str = "text", out: str = "tokens") -> D
     The cleaned text is computed in a projection of its own. Because the
     tokenizer refers to it several times, Spark's optimizer keeps that
     projection separate instead of copying the four regular expressions
-    into every reference, so each row is cleaned exactly once.
+    into every reference, so each row is cleaned exactly once. Stop words
+    are removed by Spark ML's ``StopWordsRemover`` (case-insensitive, the
+    same list as :data:`ENGLISH_STOP_WORDS`), a JVM function that stays
+    inside whole-stage code generation, unlike a higher-order ``filter``.
     """
     columns = [F.col("`" + c.replace("`", "``") + "`") for c in df.columns if c != out]
     cleaned = df.select(*columns, clean_text(text).alias(CLEANED_COLUMN))
-    tokens = reused(
-        df.sparkSession.sparkContext,
-        "post_tokens_of_cleaned",
-        lambda: remove_stop_words(tokenize(F.col(CLEANED_COLUMN))),
-    ).alias(out)
-    return cleaned.select(*columns, tokens)
+    split = cleaned.select(*columns, tokenize(F.col(CLEANED_COLUMN)).alias(SPLIT_COLUMN))
+    remover = _stop_word_remover(df.sparkSession.sparkContext)
+    removed = remover.transform(split, {remover.outputCol: out})
+    return removed.select(*columns, out)
 
 
 def split_probe_words(c: Column | str) -> Column:

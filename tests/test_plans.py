@@ -124,3 +124,10 @@ def test_single_text_narrows_lexicon_below_aggregate(spark, wide_raw):
     narrowing = physical.index("word#", physical.index("IN (coffee,good,today)") - 40)
     assert narrowing > partial
     assert "Exchange rangepartitioning" not in physical
+
+
+def test_token_pipeline_stays_in_code_generation(wide_raw):
+    physical = plan_of(word_sentiments(prepare_posts(wide_raw))).split("== Physical Plan ==")[-1]
+    assert "lambdafunction" not in physical
+    token_lines = [line for line in physical.splitlines() if "Project" in line and "UDF(" in line]
+    assert token_lines and all("*(" in line for line in token_lines)
