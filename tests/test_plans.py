@@ -127,7 +127,10 @@ def test_single_text_narrows_lexicon_below_aggregate(spark, wide_raw):
 
 
 def test_token_pipeline_stays_in_code_generation(wide_raw):
-    physical = plan_of(word_sentiments(prepare_posts(wide_raw))).split("== Physical Plan ==")[-1]
+    lexicon = word_sentiments(prepare_posts(wide_raw))
+    lexicon.collect()
+    # Once run, the adaptive plan prints its final form with stage markers.
+    physical = plan_of(lexicon).split("== Final Plan ==")[-1].split("== Initial Plan ==")[0]
     assert "lambdafunction" not in physical
     token_lines = [line for line in physical.splitlines() if "Project" in line and "UDF(" in line]
     assert token_lines and all("*(" in line for line in token_lines)
