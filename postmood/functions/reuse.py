@@ -1,9 +1,8 @@
 """Column expressions built once per SparkContext and shared by every query.
 
 PySpark builds each expression on the JVM one call at a time, so a large
-constant expression (a stop-word test with 181 literals, a date parser with
-a branch per zone) costs a noticeable moment on the driver every time a
-query is defined. Expressions that depend only on fixed column names are
+constant expression (such as the date parser, with a branch per zone) costs
+a noticeable moment on the driver every time a query is defined. Expressions that depend only on fixed column names are
 built once per context here and reused; reusing an unresolved expression
 in several plans is safe. Entries are held weakly, so a new context builds
 its own.
