@@ -201,3 +201,22 @@ def test_ingest_writes_posts_and_quarantine(spark, scratch, data_dir):
     lexicon = store_lexicon(spark, f"{scratch}/out/posts", f"{scratch}/lexicon")
     posts = spark.read.parquet(f"{scratch}/out/posts")
     assert lexicon.agg(F.sum("count")).first()[0] == posts.agg(F.sum(F.size("tokens"))).first()[0]
+
+
+def test_spread_small_scan(spark, data_dir, scratch):
+    from postmood.sources import spread_small_scan
+
+    raw = read_table(spark, f"{data_dir}/sf0.001/tweets.parquet", RAW_POSTS_DDL)
+    spread = spread_small_scan(raw)
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(spread.collect(), key=repr) == sorted(raw.collect(), key=repr)
+    stream = spark.readStream.schema(RAW_POSTS_DDL).parquet(f"{data_dir}/sf0.001")
+    assert spread_small_scan(stream) is stream
+
+
+def test_shared_dir_is_a_fresh_folder_per_run(spark):
+    from postmood.sources import new_run_dir, shared_dir
+
+    root = shared_dir(spark)
+    first, second = new_run_dir(spark, "job"), new_run_dir(spark, "job")
+    assert first.startswith(root) and second.startswith(root) and first != second
