@@ -13,17 +13,21 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postmood.llm.scratch import stored
+
 # Labelled texts that the model is fitted on at most.
 MAX_TRAINING_ROWS = 20_000
-# A word must occur in so many of them to get a weight.
-MIN_TEXTS = 10
-MAX_WORDS = 65_536
-PENALTY = 2e-3
+# A word needs so many of them, and this share of them above the lowest grade,
+# to get a weight; the most frequent such words are used.
+MIN_TEXTS = 5
+TELLING_SHARE = 0.5
+MAX_WORDS = 10_000
+PENALTY = 1e-4
 # A text with so many different words that only toxic texts use is severe.
 SEVERE_WORDS = 3
 TOXIC_SHARE = 0.9
@@ -75,19 +79,30 @@ def with_grades(sample: DataFrame) -> DataFrame:
     return sample.crossJoin(F.broadcast(marked)).select("words", grade.alias("grade"))
 
 
-def fit_severity(graded: DataFrame, penalty: float = PENALTY) -> SeverityModel:
-    """Fit on rows of ``words`` (array) and ``grade`` (0, 1, 2, ...).
+def fit_severity(graded: DataFrame, min_texts: int = MIN_TEXTS, penalty: float = PENALTY) -> SeverityModel:
+    """Fit on rows of ``words`` (different words, an array) and ``grade`` (0, 1, 2, ...).
 
-    With a single grade there is nothing to tell apart; the model then has no
-    words and gives every text that grade.
+    Only words of which at least half the texts are above the lowest grade get
+    a weight. With a single grade there is nothing to tell apart; the model
+    then has no words and gives every text that grade.
     """
+    graded = stored(graded, "graded-texts")
     top = graded.agg(F.max("grade"), F.min("grade")).first()
     highest, lowest = top[0] or 0, top[1] or 0
     if highest == lowest:
         return SeverityModel([], [], [30.0] * highest)
-    counter = CountVectorizer(
-        inputCol="words", outputCol="counts", minDF=MIN_TEXTS, vocabSize=MAX_WORDS, binary=True
-    ).fit(graded)
+    telling = (
+        graded.select((F.col("grade") > lowest).cast("int").alias("above"), F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("texts"), F.avg("above").alias("share"))
+        .where((F.col("texts") >= min_texts) & (F.col("share") >= TELLING_SHARE) & (F.col("word") != ""))
+        .orderBy(F.desc("texts"), "word")
+        .limit(MAX_WORDS)
+    )
+    vocabulary = [row.word for row in telling.collect()]
+    if not vocabulary:
+        return SeverityModel([], [], [-30.0] * highest)
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").setBinary(True)
     thresholds = F.explode(F.sequence(F.lit(0), F.lit(highest - 1))).alias("threshold")
     is_threshold = [(F.col("threshold") == j).cast("double") for j in range(1, highest)]
     stacked = (
@@ -101,16 +116,11 @@ def fit_severity(graded: DataFrame, penalty: float = PENALTY) -> SeverityModel:
     )
     assembled = VectorAssembler(inputCols=["counts", "thresholds"], outputCol="features").transform(stacked)
     fitted = LogisticRegression(
-        regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=60
+        regParam=penalty, standardization=False, maxIter=50
     ).fit(assembled.select("features", "label"))
-    size = len(counter.vocabulary)
-    weights = fitted.coefficients.toArray()
-    used = [i for i in range(size) if weights[i]]
-    return SeverityModel(
-        [counter.vocabulary[i] for i in used],
-        [float(weights[i]) for i in used],
-        [float(fitted.intercept + w) for w in weights[size:]],
-    )
+    weights = fitted.coefficients.toArray().tolist()
+    size = len(vocabulary)
+    return SeverityModel(vocabulary, weights[:size], [fitted.intercept + w for w in weights[size:]])
 
 
 def with_severity(docs: DataFrame, model: SeverityModel, text: str = "text", column: str = "severity") -> DataFrame:
