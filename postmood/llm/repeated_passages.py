@@ -137,13 +137,9 @@ def remove_repeated_passages(
                 )
 
     runs = known.mapInArrow(candidates, "run bigint, more int, id bigint, place bigint")
-    first = (
-        runs.groupBy("run", "more")
-        .agg(F.min("id").alias("first"), F.max("id").alias("last"))
-        .where("first < last")
-    )
+    first = runs.groupBy("run", "more").agg(F.min("id").alias("first"))
     removed = (
-        runs.join(first.select("run", "more", "first"), ["run", "more"])
+        runs.join(first, ["run", "more"])
         .where("id > first")
         .groupBy("id")
         .agg(F.collect_list("place").alias("places"))
