@@ -34,6 +34,10 @@ SIMILARITY_PERCENT = 80
 BAND_GROWTH = 1.25
 PARITY_BITS = 2_048
 PARITY_WORDS = PARITY_BITS // 64
+# Sets over this size also have a wider sketch, since theirs differ in more
+# shingles than the short one has bits to tell apart.
+LARGE_SET = 1_500
+WIDE_PARITY_BITS = 16_384
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
@@ -50,13 +54,13 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(dtype=np.uint64)[None] + np.uint64(len(shingles)))[0].view(np.int64))
 
 
-def parity(shingles: np.ndarray) -> np.ndarray:
+def parity(shingles: np.ndarray, bits: int = PARITY_BITS) -> np.ndarray:
     """For each bit, whether an odd number of shingles falls on it.
 
     A shingle that only one of two sets has changes one bit, so two sketches
     never differ in more bits than the sets differ in shingles.
     """
-    counts = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    counts = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits)
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
@@ -134,21 +138,28 @@ def group_near_duplicates(
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
                     pa.array([parity(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                    pa.array(
+                        [parity(s, WIDE_PARITY_BITS) if len(s) > LARGE_SET else None for s in sets],
+                        pa.list_(pa.int64()),
+                    ),
                 ],
-                ["id", "n", "set", "parity"],
+                ["id", "n", "set", "parity", "wide"],
             )
 
     described = stored(
-        rows.mapInArrow(describe, "id bigint, n bigint, set bigint, parity array<bigint>"), "shingle-sets"
+        rows.mapInArrow(
+            describe, "id bigint, n bigint, set bigint, parity array<bigint>, wide array<bigint>"
+        ),
+        "shingle-sets",
     )
     members = stored(shared_signatures(rows, shingle_words, percent), "signatures")
     wanted = (
         described.join(members.select("set").distinct(), "set")
         .groupBy("set")
-        .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("parity").alias("parity"))
+        .agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "parity", "wide")])
     )
     # Equal sets have equal shingles, so any of their texts stands for all.
-    texts = stored(wanted.join(rows.dropDuplicates(["id"]), "id").select("set", "n", "parity", "text"), "candidates")
+    texts = stored(wanted.join(rows.dropDuplicates(["id"]), "id").select("set", "n", "parity", "wide", "text"), "candidates")
 
     tried = stored(central_partners(members), "partners")
     groups = connect(linked(tried, texts, shingle_words, percent))
@@ -233,7 +244,7 @@ def pairs_across_groups(members: DataFrame, texts: DataFrame, groups: DataFrame,
         .withColumn("group", F.coalesce("group", "set"))
     )
     mixed = grouped.groupBy("signature").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).where("g1 < g2")
-    sketches = texts.select("set", "n", *[F.col("parity")[i].alias(f"p{i}") for i in range(PARITY_WORDS)])
+    sketches = texts.select("set", "n", "wide", *[F.col("parity")[i].alias(f"p{i}") for i in range(PARITY_WORDS)])
     sides = stored(grouped.join(mixed.select("signature"), "signature").join(sketches, "set"), "open-signatures")
     a, b = sides.alias("a"), sides.alias("b")
     differing = reduce(
@@ -241,7 +252,14 @@ def pairs_across_groups(members: DataFrame, texts: DataFrame, groups: DataFrame,
         [F.bit_count(F.col(f"a.p{i}").bitwiseXOR(F.col(f"b.p{i}"))) for i in range(PARITY_WORDS)],
     )
     limit = link_limit(F.col("a.n"), F.col("b.n"), percent)
-    may_link = (F.abs(F.col("a.n") - F.col("b.n")) <= limit) & (differing <= limit)
+    differing_widely = F.aggregate(
+        F.zip_with("a.wide", "b.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x
+    )
+    may_link = (
+        (F.abs(F.col("a.n") - F.col("b.n")) <= limit)
+        & (differing <= limit)
+        & F.coalesce(differing_widely <= limit, F.lit(True))
+    )
     return (
         a.join(
             b,
