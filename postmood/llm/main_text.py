@@ -231,7 +231,7 @@ def extract_main_text(
             " ".join(texts[i] for i in range(start, stop) if chosen[i] and texts[i])
             for start, stop in pairwise(bounds)
         ]
-        return blocks.iloc[bounds[:-1]][["key", "url"]].assign(text=out)
+        return blocks.iloc[bounds[:-1]][["key", "url"]].astype(object).assign(text=out)
 
     kinds = ", ".join(f"{c} double" for c in FEATURES)
     blocks = rows.mapInPandas(cut, f"key {key_type}, url string, number int, text string, {kinds}")
