@@ -27,54 +27,32 @@ FEATURES = (
 # marked article), in no marked element at all, or in the article.
 EXTRA, UNMARKED, ARTICLE = -1, 0, 1
 
-# Blocks of news, blog, shop and forum pages with their label: 1 main text, 0
-# not. The columns are FEATURES and the label.
+# Blocks of news, blog, shop and forum pages without marked elements: words and
+# share of links of the block, of the one before and the one after, and whether
+# it is main text.
 LABELLED_BLOCKS = [
-    # In the article everything is text, single words and links included.
-    (ARTICLE, 1, 0.0, 40, 0.0, 35, 0.0, 1),
-    (ARTICLE, 2, 1.0, 30, 0.1, 25, 0.0, 1),
-    (ARTICLE, 5, 0.0, 4, 1.0, 80, 0.0, 1),
-    (ARTICLE, 9, 0.0, 0, 0.0, 12, 0.0, 1),
-    (ARTICLE, 12, 0.5, 60, 0.0, 3, 1.0, 1),
-    (ARTICLE, 35, 0.0, 1, 0.0, 1, 0.0, 1),
-    (ARTICLE, 80, 0.0, 9, 0.0, 60, 0.1, 1),
-    (ARTICLE, 150, 0.1, 12, 0.0, 8, 0.3, 1),
-    (ARTICLE, 3, 0.0, 2, 0.0, 2, 0.0, 1),
-    (ARTICLE, 6, 1.0, 5, 1.0, 7, 1.0, 1),
-    # In marked extras nothing is, long comments and notices included.
-    (EXTRA, 1, 1.0, 1, 1.0, 1, 1.0, 0),
-    (EXTRA, 2, 1.0, 0, 0.0, 2, 1.0, 0),
-    (EXTRA, 6, 0.0, 1, 1.0, 9, 0.0, 0),
-    (EXTRA, 12, 0.0, 70, 0.0, 0, 0.0, 0),
-    (EXTRA, 25, 0.0, 30, 0.0, 28, 0.0, 0),
-    (EXTRA, 45, 0.1, 50, 0.0, 40, 0.0, 0),
-    (EXTRA, 90, 0.0, 60, 0.0, 75, 0.0, 0),
-    (EXTRA, 160, 0.0, 4, 0.5, 30, 0.0, 0),
-    (EXTRA, 14, 0.6, 9, 1.0, 9, 1.0, 0),
-    (EXTRA, 3, 0.0, 100, 0.0, 120, 0.0, 0),
-    # Elsewhere length, links and neighbours decide.
-    (UNMARKED, 1, 1.0, 1, 1.0, 2, 1.0, 0),
-    (UNMARKED, 2, 1.0, 2, 1.0, 60, 0.0, 0),
-    (UNMARKED, 3, 1.0, 50, 0.0, 2, 1.0, 0),
-    (UNMARKED, 4, 0.0, 2, 1.0, 1, 1.0, 0),
-    (UNMARKED, 5, 0.0, 3, 0.0, 0, 0.0, 0),
-    (UNMARKED, 6, 0.5, 4, 1.0, 3, 0.5, 0),
-    (UNMARKED, 8, 0.2, 60, 0.0, 0, 0.0, 0),
-    (UNMARKED, 9, 1.0, 40, 0.0, 9, 1.0, 0),
-    (UNMARKED, 18, 0.9, 20, 0.9, 15, 0.9, 0),
-    (UNMARKED, 30, 0.8, 10, 1.0, 25, 0.7, 0),
-    (UNMARKED, 60, 0.7, 6, 1.0, 50, 0.8, 0),
-    (UNMARKED, 7, 0.0, 2, 1.0, 60, 0.0, 1),
-    (UNMARKED, 8, 0.0, 45, 0.0, 70, 0.0, 1),
-    (UNMARKED, 4, 0.0, 80, 0.0, 90, 0.1, 1),
-    (UNMARKED, 2, 0.0, 55, 0.0, 48, 0.0, 1),
-    (UNMARKED, 16, 0.0, 9, 0.0, 22, 0.0, 1),
-    (UNMARKED, 20, 0.0, 3, 1.0, 2, 1.0, 1),
-    (UNMARKED, 25, 0.1, 30, 0.0, 4, 0.0, 1),
-    (UNMARKED, 40, 0.0, 1, 1.0, 35, 0.0, 1),
-    (UNMARKED, 70, 0.2, 50, 0.0, 6, 1.0, 1),
-    (UNMARKED, 120, 0.0, 0, 0.0, 0, 0.0, 1),
-    (UNMARKED, 55, 0.3, 40, 0.1, 60, 0.2, 1),
+    (1, 1.0, 1, 1.0, 2, 1.0, False),
+    (2, 1.0, 2, 1.0, 60, 0.0, False),
+    (3, 1.0, 50, 0.0, 2, 1.0, False),
+    (4, 0.0, 2, 1.0, 1, 1.0, False),
+    (5, 0.0, 3, 0.0, 0, 0.0, False),
+    (6, 0.5, 4, 1.0, 3, 0.5, False),
+    (8, 0.2, 60, 0.0, 0, 0.0, False),
+    (9, 1.0, 40, 0.0, 9, 1.0, False),
+    (18, 0.9, 20, 0.9, 15, 0.9, False),
+    (30, 0.8, 10, 1.0, 25, 0.7, False),
+    (60, 0.7, 6, 1.0, 50, 0.8, False),
+    (7, 0.0, 2, 1.0, 60, 0.0, True),
+    (8, 0.0, 45, 0.0, 70, 0.0, True),
+    (4, 0.0, 80, 0.0, 90, 0.1, True),
+    (2, 0.0, 55, 0.0, 48, 0.0, True),
+    (16, 0.0, 9, 0.0, 22, 0.0, True),
+    (20, 0.0, 3, 1.0, 2, 1.0, True),
+    (25, 0.1, 30, 0.0, 4, 0.0, True),
+    (40, 0.0, 1, 1.0, 35, 0.0, True),
+    (70, 0.2, 50, 0.0, 6, 1.0, True),
+    (120, 0.0, 0, 0.0, 0, 0.0, True),
+    (55, 0.3, 40, 0.1, 60, 0.2, True),
 ]
 
 _ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*+"""
@@ -185,10 +163,18 @@ def block_rows(page: str | None) -> list[tuple]:
 
 
 def fit_block_tree(spark: SparkSession) -> PipelineModel:
-    """The decision tree, fitted on ``LABELLED_BLOCKS``."""
-    rows = [tuple(map(float, row)) for row in LABELLED_BLOCKS]
+    """The decision tree, fitted on ``LABELLED_BLOCKS``.
+
+    Blocks of every size also stand inside articles, where all of them are main
+    text, and inside marked extras, where none is.
+    """
+    rows = [
+        (float(place), *map(float, figures), float(label))
+        for *figures, is_text in LABELLED_BLOCKS
+        for place, label in ((EXTRA, False), (UNMARKED, is_text), (ARTICLE, True))
+    ]
     labelled = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in (*FEATURES, "label"))).coalesce(1)
-    tree = DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=1, seed=1)
+    tree = DecisionTreeClassifier(maxDepth=8, seed=1)
     return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), tree]).fit(labelled)
 
 
@@ -220,7 +206,8 @@ def extract_main_text(
         for batch in batches:
             held = pd.concat([held, batch], ignore_index=True) if len(held) else batch
             starts = held.index[held["number"] == 0].tolist()
-            yield joined(held, starts)
+            if len(starts) > 1:
+                yield joined(held, starts)
             held = held.iloc[starts[-1] :].reset_index(drop=True)
         if len(held):
             yield joined(held, [0, len(held)])
