@@ -14,8 +14,8 @@ Commands:
     sentiment-of-tweet TEXT
     ingest OUT_DIR            write OUT_DIR/posts and OUT_DIR/quarantine
 
-The posts are read with the declared six-column schema (polarity, tweet_id,
-datetime, query, user, text); nothing is inferred. Results are printed as
+PATH holds raw posts in the six-column layout (polarity, tweet_id, datetime,
+query, user, text), or a posts table that ``ingest`` wrote. Results are printed as
 tables, every row of them.
 """
 
@@ -28,9 +28,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from postmood.operators import lookups, rankings, scoring, summaries
-from postmood.operators.posts import prepare_posts
+from postmood.operators.posts import POSTS_COLUMNS, prepare_posts
 from postmood.plans.ingest import ingest_path
-from postmood.sources.posts import read_raw_posts, spread_small_scan
+from postmood.sources.posts import read_raw_posts
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -66,11 +66,20 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def read_posts(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    """The posts table at ``path``, or the one prepared from raw posts there."""
+    if fmt == "parquet":
+        stored = spark.read.parquet(path)
+        if set(POSTS_COLUMNS) <= set(stored.columns):
+            return stored.select(*POSTS_COLUMNS)
+    return prepare_posts(read_raw_posts(spark, path, fmt))
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """The result of one parsed command, as a DataFrame."""
     if args.command == "ingest":
         return ingest_path(spark, args.posts, args.out_dir, args.format)
-    posts = prepare_posts(spread_small_scan(read_raw_posts(spark, args.posts, args.format)))
+    posts = read_posts(spark, args.posts, args.format)
     if args.command == "sentiment-at-hour":
         return lookups.sentiment_at_hour(posts, args.hour)
     if args.command == "sentiment-of-word":

@@ -27,7 +27,7 @@ MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 # 'EEE MMM dd HH:mm:ss zzz yyyy' with single spaces, e.g. 'Sat Jun 05 14:02:09 PDT 2010'.
 DATETIME_LAYOUT = (
     r"^(" + "|".join(WEEKDAYS) + r") (" + "|".join(MONTHS) + r") [0-9]{2} "
-    r"[0-9]{2}:[0-9]{2}:[0-9]{2} (" + "|".join(ZONE_OFFSETS) + r") [0-9]{4}\z"
+    r"[0-9]{2}:[0-9]{2}:[0-5][0-9] (" + "|".join(ZONE_OFFSETS) + r") [0-9]{4}\z"
 )
 
 SECONDS_PER_DAY = 86400
@@ -52,10 +52,14 @@ def parse_timestamp(c: Column | str) -> Column:
     for name, value in ZONE_OFFSETS.items():
         cases = (F.when if cases is None else cases.when)(zone == name, F.lit(value))
     offset = cases.otherwise(offset)
-    # 'May 11 03:17:40 ' + '-07:00' + ' ' + '2009'
-    normalized = F.concat(F.substring(text, 5, 16), offset, F.lit(" "), F.substring(text, 25, 4))
-    parsed = F.try_to_timestamp(normalized, F.lit("MMM dd HH:mm:ss xxx yyyy"))
-    return F.when(text.rlike(DATETIME_LAYOUT), parsed)
+    # Built from its fields, the instant does not depend on the session's parser policy.
+    month = F.array_position(F.array(*map(F.lit, MONTHS)), F.substring(text, 5, 3))
+    day, hour, minute, second, year = (
+        F.substring(text, start, length).try_cast("int")
+        for start, length in ((9, 2), (12, 2), (15, 2), (18, 2), (25, 4))
+    )
+    instant = F.try_make_timestamp(year, month.cast("int"), day, hour, minute, second, offset)
+    return F.when(text.rlike(DATETIME_LAYOUT), instant)
 
 
 def epoch_seconds(ts: Column | str) -> Column:

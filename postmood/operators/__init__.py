@@ -1,8 +1,6 @@
 """DataFrame-to-DataFrame operators: posts, summaries, rankings, lookups, scoring."""
 
 from postmood.operators.lookups import (
-    lookup_users_in_posts,
-    lookup_words_in_posts,
     sentiment_at_hour,
     sentiment_of_user,
     sentiment_of_users,
@@ -60,8 +58,6 @@ __all__ = [
     "duplicate_tweet_ids",
     "explode_words",
     "lexicon_heldout_accuracy",
-    "lookup_users_in_posts",
-    "lookup_words_in_posts",
     "most_active_users",
     "most_frequent_words",
     "polarity_profile",

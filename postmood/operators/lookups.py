@@ -6,9 +6,9 @@ broadcast of the summary when its measured size is under the broadcast
 threshold and a sort-merge join otherwise, with skewed request keys split by
 the skew-join handling. Nothing is looped over on the driver.
 
-When the summary would be built only to answer the lookup, the
-``lookup_*_in_posts`` forms build it for the requested keys alone: the posts
-are semi-joined with the distinct requests before aggregating.
+The summary is aggregated before the join, also when it serves one lookup only:
+its partial aggregate turns a key with very many posts into one row per task,
+where joining the posts themselves would gather them all in one place.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmood.functions.time import utc_hour
-from postmood.operators.posts import explode_words
-from postmood.operators.summaries import summarize
 from postmood.sources.posts import require_columns
 
 HOURS_OF_DAY = range(24)
@@ -94,34 +92,6 @@ def sentiment_of_users(users: DataFrame, probes: DataFrame) -> DataFrame:
     return _lookup(probes.select("probe_id", "user"), users, "user", "probe_id")
 
 
-def lookup_words_in_posts(posts: DataFrame, probes: DataFrame) -> DataFrame:
-    """:func:`sentiment_of_words` computed from the posts for the requested words only.
-
-    Word occurrences are first semi-joined with the distinct requested
-    words, so only those words are aggregated and shuffled, instead of the
-    whole lexicon. The result equals ``sentiment_of_words(word_sentiments(posts), probes)``.
-    """
-    require_columns(probes, ["probe_id", "word"], "word probes")
-    wanted = probes.select("word").where(F.col("word").isNotNull()).distinct()
-    words = explode_words(posts).select("word", "sentiment").join(wanted, "word", "left_semi")
-    return sentiment_of_words(summarize(words, ["word"]), probes)
-
-
-def lookup_users_in_posts(posts: DataFrame, probes: DataFrame) -> DataFrame:
-    """:func:`sentiment_of_users` computed from the posts for the requested names only.
-
-    Posts are first semi-joined with the distinct requested names, so only
-    those authors are aggregated and shuffled; with many millions of authors
-    and a few thousand requests this is most of the work saved. The result
-    equals ``sentiment_of_users(user_sentiments(posts), probes)``.
-    """
-    require_columns(probes, ["probe_id", "user"], "user probes")
-    require_columns(posts, ["user", "sentiment"], "posts")
-    wanted = probes.select("user").where(F.col("user").isNotNull()).distinct()
-    mine = posts.select("user", "sentiment").join(wanted, "user", "left_semi")
-    return sentiment_of_users(summarize(mine, ["user"]), probes)
-
-
 def sentiment_of_word(spark: SparkSession, lexicon: DataFrame, word: str) -> DataFrame:
     """Look up one word; one row, ``found`` false when the lexicon lacks it.
 

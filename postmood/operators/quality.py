@@ -49,15 +49,17 @@ def duplicate_tweet_ids(raw: DataFrame) -> DataFrame:
 
     Columns: ``tweet_id, rows, distinct_rows, conflicting``. Rows compare on
     all six columns, NULL equal to NULL. Computed as two grouped aggregates:
-    first by the whole row (so exact copies collapse inside each task before
-    any shuffle), then by id over the distinct rows. Both phases are
+    first by id and a digest of the row (so copies collapse inside each task
+    and no text is shuffled), then by id over the distinct rows. Both phases are
     pre-aggregated, so an id held by a huge number of rows still leaves
     every task as a single partial row.
     """
     require_columns(raw, RAW_POSTS_COLUMNS, "raw posts")
     distinct_rows = (
         raw.where(F.col("tweet_id").isNotNull())
-        .groupBy(*RAW_POSTS_COLUMNS)
+        # JSON leaves NULL fields out, which tells them from empty strings.
+        .select("tweet_id", F.sha2(F.to_json(F.struct(*RAW_POSTS_COLUMNS)), 256).alias("row"))
+        .groupBy("tweet_id", "row")
         .agg(F.count(F.lit(1)).alias("copies"))
     )
     per_id = distinct_rows.groupBy("tweet_id").agg(

@@ -1,6 +1,6 @@
 """Top-k reports over the summaries.
 
-A global ``orderBy(...).limit(k)`` plans as ``TakeOrderedAndProject``: each
+A global ``orderBy(...).limit(k)`` with an ordinary ``k`` plans as ``TakeOrderedAndProject``: each
 task keeps only its own best ``k`` rows and a single final merge picks the
 overall best, so no full sort or shuffle of the summary happens. The rank is
 numbered afterwards over at most ``k`` rows.
@@ -17,21 +17,11 @@ from postmood.sources.posts import require_columns
 
 DEFAULT_MIN_SAMPLES = 2
 DEFAULT_LIMIT = 20
-# Spark computes a top-k in every task with a buffer sized by k, so k must
-# stay small enough for that buffer to fit; a longer list is a sort, not a
-# top-k report (write the sorted summary instead).
-MAX_LIMIT = 1_000_000
-
-
-def check_limit(limit: int) -> int:
-    """``limit`` as an int, 0 for anything below 0; ``ValueError`` above ``MAX_LIMIT``."""
-    limit = max(int(limit), 0)
-    if limit > MAX_LIMIT:
-        raise ValueError(
-            f"a top-k report takes at most {MAX_LIMIT} rows, got {limit}; "
-            "sort and write the summary for a longer list"
-        )
-    return limit
+# Spark keeps the best k rows of every task in a buffer sized by k. Up to this
+# k that is the quickest way; longer lists are sorted instead.
+LONGEST_TOP_K = 100_000
+# The most rows that a limit can name; more than that is no limit.
+LARGEST_LIMIT = 2**31 - 1
 
 
 def _order(columns: Sequence[str], ascending: bool | Sequence[bool]) -> list[Column]:
@@ -51,12 +41,17 @@ def top_k(
 ) -> DataFrame:
     """The first ``limit`` rows of ``df`` in the given order, with a 1-based ``rank``.
 
-    A ``limit`` of 0 or below returns no rows. The order should be total
+    A ``limit`` of 0 or below returns no rows, one beyond the number of rows
+    returns all of them. The order should be total
     (end with a unique key) for the result to be deterministic.
     """
-    limit = check_limit(limit)
     order = _order(order_by, ascending)
-    best = df.orderBy(*order).limit(limit)
+    best = df.orderBy(*order)
+    if limit > LONGEST_TOP_K:
+        # A filter that Spark cannot look into keeps the sort from becoming a top-k.
+        best = best.where(F.monotonically_increasing_id() >= 0)
+    if limit <= LARGEST_LIMIT:
+        best = best.limit(max(limit, 0))
     ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     return ranked.select(F.col("rank").cast("int"), *columns).orderBy("rank")
 
@@ -139,7 +134,6 @@ def top_words_per_hour(
     so each task sends at most ``limit`` rows per hour. Columns: ``hour,
     rank, word, count, avg_sentiment``.
     """
-    limit = check_limit(limit)
     order = _order(["avg_sentiment", "count", "word"], False)
     window = Window.partitionBy("hour").orderBy(*order)
     return (

@@ -81,7 +81,9 @@ def _score_words(words: DataFrame, lexicon: DataFrame, keys: list[str]) -> DataF
 
 
 def _explode(df: DataFrame, keys: list[str], array: Column) -> DataFrame:
-    return df.select(*keys, F.posexplode(array).alias("pos", "word"))
+    # The outer form keeps the optimizer from copying the text pipeline into a filter.
+    words = df.select(*keys, F.posexplode_outer(array).alias("pos", "word"))
+    return words.where(F.col("pos").isNotNull())
 
 
 def sentiment_of_tweets(

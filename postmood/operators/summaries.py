@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postmood.functions.labels import scale_polarity
 from postmood.functions.time import utc_date, utc_hour
 from postmood.operators.posts import explode_words
 from postmood.sources.posts import require_columns
@@ -122,6 +123,43 @@ def word_sentiment_by_hour(posts: DataFrame) -> DataFrame:
     return summarize(words, ["hour", "word"])
 
 
+def word_sentiment_by_date(posts: DataFrame) -> DataFrame:
+    """The lexicon split by UTC date, to follow a word over time: ``date, word, count, total, avg``.
+
+    Occurrences in posts without an instant are left out.
+    """
+    timed = posts.select(
+        "tweet_id",
+        "sentiment",
+        utc_date("timestamp").alias("date"),
+        F.when(F.col("timestamp").isNotNull(), F.col("tokens")).alias("tokens"),
+    )
+    words = explode_words(timed, carry=["date"]).select("date", "word", "sentiment")
+    return summarize(words, ["date", "word"])
+
+
+def user_sentiment_by_hour(posts: DataFrame) -> DataFrame:
+    """Whose mood follows the clock: ``user, hour, count, total, avg`` per UTC hour of day.
+
+    Posts without an author or an instant are left out.
+    """
+    require_columns(posts, ["user", "timestamp", "sentiment"], "posts")
+    timed = posts.where(F.col("user").isNotNull()).select(
+        "user", utc_hour("timestamp").alias("hour"), "sentiment"
+    )
+    grouped = timed.groupBy("user", "hour").agg(*sentiment_measures(), F.count("hour").alias("__timed"))
+    return with_mean(grouped.where(F.col("__timed") > 0).drop("__timed"))
+
+
+def sentiment_by_query(raw: DataFrame) -> DataFrame:
+    """Mean label per search term that found the posts: ``query, count, total, avg``.
+
+    Terms compare exactly; NULL and ``NO_QUERY`` are terms like any other.
+    """
+    require_columns(raw, ["query", "polarity"], "raw posts")
+    return summarize(raw.select("query", scale_polarity("polarity").alias("sentiment")), ["query"])
+
+
 def word_polarity_counts(posts_with_polarity: DataFrame) -> DataFrame:
     """Per word, occurrences in negative, neutral, positive and other posts.
 

@@ -46,7 +46,9 @@ class LexiconStore:
         """Committed ``(batch_id, version)`` pairs, oldest first."""
         try:
             rows = self.spark.read.schema(LEDGER_DDL).parquet(self._ledger_path).collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted(((r.batch_id, r.version) for r in rows), key=lambda r: r[1])
 
@@ -76,9 +78,16 @@ class LexiconStore:
         return self.read()
 
     def store(self, lexicon: DataFrame, batch_id: str = "initial") -> DataFrame:
-        """Store a whole lexicon as the first version (skipped if already stored)."""
+        """Store a whole lexicon as the first version.
+
+        Skipped if this batch is already stored. A store that holds other
+        batches raises ``ValueError``: replacing it would lose them, while the
+        ledger would still count them as merged.
+        """
         if self.applied(batch_id):
             return self.read()
+        if self.version() is not None:
+            raise ValueError(f"{self.path} already holds a lexicon; merge into it or use a new folder")
         return self._commit(lexicon, batch_id)
 
     def merge_posts(self, posts: DataFrame, batch_id: str) -> DataFrame:

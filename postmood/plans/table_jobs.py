@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postmood.functions.labels import scale_polarity
 from postmood.functions.text import clean_text, remove_stop_words, tokenize
 from postmood.functions.time import epoch_seconds, parse_timestamp
-from postmood.operators import lookups, posts, quality, rankings, scoring, sketches, summaries
+from postmood.operators import drift, lookups, posts, quality, rankings, scoring, sketches, summaries
 from postmood.operators.classifier import polarity_classifier
 from postmood.plans.lexicon_store import LexiconStore
 from postmood.sources.posts import (
@@ -24,7 +24,6 @@ from postmood.sources.posts import (
     USER_PROBES_DDL,
     WORD_PROBES_DDL,
     read_table,
-    spread_small_scan,
 )
 from postmood.sources.storage import new_run_dir
 
@@ -36,11 +35,6 @@ def raw_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, f"{tables_dir}/tweets.parquet", RAW_POSTS_DDL)
 
 
-def spread_raw_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw posts, spread over every core when the table is too small to be."""
-    return spread_small_scan(raw_posts(spark, tables_dir))
-
-
 def manual_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, f"{tables_dir}/manual_tweets.parquet", RAW_POSTS_DDL)
 
@@ -58,7 +52,7 @@ def user_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def posts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return posts.prepare_posts(spread_raw_posts(spark, tables_dir))
+    return posts.prepare_posts(raw_posts(spark, tables_dir))
 
 
 def lexicon_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,18 +67,18 @@ def author_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaned_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = spread_raw_posts(spark, tables_dir)
+    raw = raw_posts(spark, tables_dir)
     return raw.select("tweet_id", "text", clean_text("text").alias("clean"))
 
 
 def tokenized_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = spread_raw_posts(spark, tables_dir)
+    raw = raw_posts(spark, tables_dir)
     cleaned = raw.select("tweet_id", clean_text("text").alias("clean"))
     return cleaned.select("tweet_id", "clean", tokenize("clean").alias("tokens"))
 
 
 def stop_words_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = spread_raw_posts(spark, tables_dir)
+    raw = raw_posts(spark, tables_dir)
     cleaned = raw.select("tweet_id", clean_text("text").alias("clean"))
     tokens = cleaned.select("tweet_id", tokenize("clean").alias("tokens_in"))
     return tokens.select("tweet_id", "tokens_in", remove_stop_words("tokens_in").alias("tokens"))
@@ -96,7 +90,7 @@ def scaled_polarities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parsed_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = spread_raw_posts(spark, tables_dir)
+    raw = raw_posts(spark, tables_dir)
     instant = epoch_seconds(parse_timestamp("datetime"))
     return raw.select("tweet_id", "datetime", instant.alias("epoch_seconds"))
 
@@ -132,8 +126,25 @@ def hourly_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.word_sentiment_by_hour(posts_table(spark, tables_dir))
 
 
+def daily_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.word_sentiment_by_date(posts_table(spark, tables_dir))
+
+
+def hourly_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.user_sentiment_by_hour(posts_table(spark, tables_dir))
+
+
+def search_term_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    found = raw_posts(spark, tables_dir).unionByName(manual_posts(spark, tables_dir))
+    return summaries.sentiment_by_query(found)
+
+
+def drifting_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drift.lexicon_drift(posts_table(spark, tables_dir))
+
+
 def word_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepared = posts.prepare_posts(spread_raw_posts(spark, tables_dir), keep=["polarity"])
+    prepared = posts.prepare_posts(raw_posts(spark, tables_dir), keep=["polarity"])
     return summaries.word_polarity_counts(prepared)
 
 
@@ -161,14 +172,14 @@ def top_negative_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def requested_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.lookup_words_in_posts(
-        posts_table(spark, tables_dir), word_probes(spark, tables_dir)
+    return lookups.sentiment_of_words(
+        lexicon_table(spark, tables_dir), word_probes(spark, tables_dir)
     )
 
 
 def requested_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.lookup_users_in_posts(
-        posts_table(spark, tables_dir), user_probes(spark, tables_dir)
+    return lookups.sentiment_of_users(
+        author_table(spark, tables_dir), user_probes(spark, tables_dir)
     )
 
 
@@ -222,7 +233,7 @@ def heldout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def classifier_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     model_path = f"{new_run_dir(spark, 'polarity-model')}/model"
     return polarity_classifier(
-        spread_raw_posts(spark, tables_dir), manual_posts(spark, tables_dir), model_path
+        raw_posts(spark, tables_dir), manual_posts(spark, tables_dir), model_path
     )
 
 
@@ -246,7 +257,7 @@ def polarity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.datetime_zone_profile(spread_raw_posts(spark, tables_dir))
+    return quality.datetime_zone_profile(raw_posts(spark, tables_dir))
 
 
 def repeated_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,7 +265,7 @@ def repeated_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quarantine_bad_rows(spread_raw_posts(spark, tables_dir))
+    return quality.quarantine_bad_rows(raw_posts(spark, tables_dir))
 
 
 def sampled_posts(spark: SparkSession, tables_dir: str) -> DataFrame:

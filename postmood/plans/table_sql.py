@@ -162,6 +162,32 @@ SELECT hour, word, count(*) AS count, sum(sentiment) AS total_sentiment,
 FROM words GROUP BY hour, word
 """
 
+DAILY_LEXICON_SQL = f"""WITH {_posts_cte()},
+timed AS (
+  SELECT *, CAST(make_timestamp(epoch_s * 1000000) AS DATE) AS date FROM posts WHERE epoch_s IS NOT NULL
+),
+{_words_cte('timed', extra=', date')}
+SELECT date, word, count(*) AS count, sum(sentiment) AS total_sentiment,
+       sum(sentiment) / count(*) AS avg_sentiment
+FROM words GROUP BY date, word
+"""
+
+HOURLY_AUTHORS_SQL = f"""WITH {_posts_cte()}
+SELECT "user", {_utc_hour('epoch_s')} AS hour, count(*) AS count, sum(sentiment) AS total_sentiment,
+       sum(sentiment) / count(*) AS avg_sentiment
+FROM posts WHERE epoch_s IS NOT NULL AND "user" IS NOT NULL GROUP BY 1, 2
+"""
+
+SEARCH_TERM_SENTIMENT_SQL = """
+WITH found AS (
+  SELECT query, polarity / 2.0 - 1 AS sentiment FROM tweets
+  UNION ALL SELECT query, polarity / 2.0 - 1 FROM manual_tweets
+)
+SELECT query, count(*) AS count, CAST(sum(sentiment) AS DOUBLE) AS total_sentiment,
+       CAST(sum(sentiment) AS DOUBLE) / count(*) AS avg_sentiment
+FROM found GROUP BY query
+"""
+
 WORD_LABEL_COUNTS_SQL = f"""WITH {_posts_cte(extra=', polarity')},
 {_words_cte(extra=', polarity')}
 SELECT word,

@@ -10,7 +10,6 @@ from postmood.sources.posts import (
     read_raw_posts,
     read_table,
     require_columns,
-    spread_small_scan,
     with_declared_types,
     write_posts_csv,
 )
@@ -28,7 +27,6 @@ __all__ = [
     "read_table",
     "require_columns",
     "shared_dir",
-    "spread_small_scan",
     "with_declared_types",
     "write_posts_csv",
 ]

@@ -6,7 +6,7 @@ inference and a column always has the same type whatever the file holds.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,33 +47,14 @@ def require_columns(df: DataFrame, columns: Iterable[str], what: str = "input")
         raise ValueError(f"{what} lacks required column(s) {missing}; it has {df.columns}")
 
 
-# Columns hashed to spread a small scan. With the author and date string as
-# well as the id, a reused or NULL id does not gather its rows in one task;
-# the long text is left out because hashing it costs more than it spreads.
-SPREAD_KEYS = ("tweet_id", "user", "datetime")
-
-
-def spread_small_scan(scan: DataFrame, keys: Sequence[str] = SPREAD_KEYS) -> DataFrame:
-    """Hash-spread a scan's rows when it has fewer partitions than the cluster has cores.
-
-    A small file is often one Parquet row group, which Spark reads in one
-    task, so the text work that follows would run on one core. A large
-    input already has at least as many partitions as cores and is returned
-    unchanged, with no shuffle added.
+def read_table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """Read a Parquet table with a declared schema (no inference, columns pruned).
 
-    Pass a scan (with filters or projections at most): asking a plan that
-    already shuffles for its partition count makes adaptive execution run
-    those shuffles first. Hashing rather than a round-robin split (which
-    Spark makes repeatable by sorting every row) keeps the spread cheap.
+    Parquet reads a declared column that the files lack as NULL, so the files'
+    own column names are compared first; that reads a footer, not the data.
     """
-    target = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= target:
-        return scan
-    return scan.repartition(target, *[k for k in keys if k in scan.columns])
-
-
-def read_table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """Read a Parquet table with a declared schema (no inference, columns pruned)."""
+    declared = [field.split()[0] for field in ddl.split(", ")]
+    require_columns(spark.read.parquet(path), declared, path)
     return spark.read.schema(ddl).parquet(path)
 
 

@@ -113,11 +113,12 @@ def test_non_positive_limit_gives_no_rows(posts, limit):
     assert words_by_sentiment(word_sentiments(posts), limit=limit).count() == 0
 
 
-def test_limit_beyond_rows_returns_all_and_huge_limit_is_refused(posts):
+def test_limit_beyond_rows_returns_all(posts):
     lexicon = word_sentiments(posts)
-    assert words_by_sentiment(lexicon, min_samples=1, limit=1_000_000).count() == 10
-    with pytest.raises(ValueError):
-        words_by_sentiment(lexicon, limit=10**9)
+    every = words_by_sentiment(lexicon, min_samples=1, limit=100).collect()
+    assert len(every) == 10
+    for limit in (1_000_000, 10**9, 10**12):
+        assert words_by_sentiment(lexicon, min_samples=1, limit=limit).collect() == every
 
 
 def test_sentiment_of_tweet_breakdown(spark, posts):

@@ -73,16 +73,26 @@ def test_prepare_posts_adds_no_shuffle_on_wide_input(wide_raw):
     assert "Exchange" not in plan_of(prepare_posts(wide_raw))
 
 
-def test_small_table_is_spread_once(spark, folder):
-    plan = plan_of(table_jobs.posts_table(spark, folder))
-    assert plan.count("Exchange hashpartitioning(tweet_id") == 1
-    assert plan.count("Exchange") == 1
-
-
-def test_wide_scan_is_not_spread(wide_raw):
-    from postmood.sources import spread_small_scan
-
-    assert spread_small_scan(wide_raw) is wide_raw
+def test_table_jobs_add_no_shuffle_for_small_inputs(spark, folder):
+    assert "Exchange" not in plan_of(table_jobs.posts_table(spark, folder))
+
+
+def test_requests_meet_aggregated_summaries(spark, folder):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job, key in ((table_jobs.requested_users, "user"), (table_jobs.requested_words, "word")):
+            physical = plan_of(job(spark, folder)).split("== Physical Plan ==")[-1]
+            before = physical[: physical.index("partial_count")]
+            assert before.count(f"Exchange hashpartitioning({key}") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_scored_texts_are_cleaned_once(spark, folder):
+    for job in (table_jobs.cleaned_probe_scores, table_jobs.manual_post_scores):
+        physical = plan_of(job(spark, folder)).split("== Physical Plan ==")[-1]
+        assert physical.count("^rt ") == 2
 
 
 def test_cleaning_chain_appears_once(wide_raw):

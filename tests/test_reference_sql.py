@@ -32,6 +32,9 @@ PAIRS = {
     "daily_sentiment": (jobs.daily_sentiment, sql.DAILY_SENTIMENT_SQL),
     "label_sum": (jobs.label_sum, sql.LABEL_SUM_SQL),
     "hourly_lexicon": (jobs.hourly_lexicon, sql.HOURLY_LEXICON_SQL),
+    "daily_lexicon": (jobs.daily_lexicon, sql.DAILY_LEXICON_SQL),
+    "hourly_authors": (jobs.hourly_authors, sql.HOURLY_AUTHORS_SQL),
+    "search_term_sentiment": (jobs.search_term_sentiment, sql.SEARCH_TERM_SENTIMENT_SQL),
     "word_label_counts": (jobs.word_label_counts, sql.WORD_LABEL_COUNTS_SQL),
     "sentiment_at_default_hour": (jobs.sentiment_at_default_hour, sql.SENTIMENT_AT_DEFAULT_HOUR_SQL),
     "requested_words": (jobs.requested_words, sql.REQUESTED_WORDS_SQL),

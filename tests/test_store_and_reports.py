@@ -23,7 +23,9 @@ from postmood.operators import (
     user_sentiments,
     word_sentiments,
 )
+from postmood.functions.time import epoch_seconds, parse_timestamp
 from postmood.operators.classifier import polarity_classifier
+from postmood.operators.drift import lexicon_drift
 from postmood.plans import LexiconStore
 from postmood.plans import table_jobs
 from postmood.sources.posts import RAW_POSTS_DDL, read_table
@@ -195,7 +197,7 @@ def test_ingest_writes_posts_and_quarantine(spark, scratch, data_dir):
     raw = read_table(spark, raw_path, RAW_POSTS_DDL)
     quarantined = bad_rows(raw)
     assert spark.read.parquet(f"{scratch}/out/quarantine").count() == quarantined.count()
-    assert spark.read.parquet(f"{scratch}/out/posts").count() == raw.count() - quarantined.count()
+    assert spark.read.parquet(f"{scratch}/out/posts").count() == raw.count()
     exploded = quarantined.select(F.explode("reasons").alias("r")).groupBy("r").count().collect()
     assert counts == {r.r: r["count"] for r in exploded}
     lexicon = store_lexicon(spark, f"{scratch}/out/posts", f"{scratch}/lexicon")
@@ -203,15 +205,56 @@ def test_ingest_writes_posts_and_quarantine(spark, scratch, data_dir):
     assert lexicon.agg(F.sum("count")).first()[0] == posts.agg(F.sum(F.size("tokens"))).first()[0]
 
 
-def test_spread_small_scan(spark, data_dir, scratch):
-    from postmood.sources import spread_small_scan
-
-    raw = read_table(spark, f"{data_dir}/sf0.001/tweets.parquet", RAW_POSTS_DDL)
-    spread = spread_small_scan(raw)
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(spread.collect(), key=repr) == sorted(raw.collect(), key=repr)
-    stream = spark.readStream.schema(RAW_POSTS_DDL).parquet(f"{data_dir}/sf0.001")
-    assert spread_small_scan(stream) is stream
+def test_reports_from_stored_posts_equal_those_from_raw_posts(spark, scratch, data_dir, capsys):
+    raw_path = f"{data_dir}/odd/tweets.parquet"
+    assert cli.main(["--posts", raw_path, "ingest", f"{scratch}/out"], spark) == 0
+    capsys.readouterr()
+    commands = (["words-by-sentiment"], ["users-by-sentiment", "--negative"], ["sentiment-of-word", "love"],
+                ["sentiment-of-user", "moodcast_daily"], ["sentiment-at-hour", "3"])
+    for command in commands:
+        printed = []
+        for path in (raw_path, f"{scratch}/out/posts"):
+            assert cli.main(["--posts", path, *command], spark) == 0
+            printed.append(capsys.readouterr().out)
+        assert printed[0] == printed[1]
+
+
+def test_a_table_without_the_columns_is_refused(spark, data_dir, capsys):
+    assert cli.main(["--posts", f"{data_dir}/sf0.001/nation.parquet", "sentiment-at-hour", "3"], spark) == 2
+    assert "lacks required column" in capsys.readouterr().err
+
+
+def test_storing_over_merged_batches_is_refused(spark, scratch):
+    rows = lambda word: spark.createDataFrame([(word, 1, 1.0, 1.0)], "word string, count bigint, total_sentiment double, avg_sentiment double")
+    store = LexiconStore(spark, f"{scratch}/kept")
+    store.store(rows("a"), "first")
+    store.merge_counts(rows("b"), "second")
+    with pytest.raises(ValueError):
+        store.store(rows("c"), "third")
+    assert {r.word for r in store.merge_counts(rows("b"), "second").collect()} == {"a", "b"}
+    assert store.read().agg(F.sum("count")).first()[0] == 2
+
+
+def test_dates_parse_alike_under_every_parser_policy(spark):
+    dates = ["Sat Jun 05 14:02:09 PDT 2010", "Tue Feb 30 10:00:00 UTC 2010", "Sat Jun 05 14:02:60 PDT 2010", "junk", None]
+    df = spark.createDataFrame([(d,) for d in dates], "d string")
+    for policy in ("LEGACY", "CORRECTED", "EXCEPTION"):
+        spark.conf.set("spark.sql.legacy.timeParserPolicy", policy)
+        try:
+            found = [r[0] for r in df.select(epoch_seconds(parse_timestamp("d"))).collect()]
+        finally:
+            spark.conf.unset("spark.sql.legacy.timeParserPolicy")
+        assert found == [1275771729, None, None, None, None]
+
+
+def test_drift_of_words_between_the_halves(spark):
+    days = [f"Mon Mar {d:02d} 00:00:00 UTC 2010" for d in (1, 2, 3, 9, 10, 11)]
+    rows = [(0 if d < 3 else 4, d, day, "NO_QUERY", "u", "coffee rain") for d, day in enumerate(days)]
+    rows += [(4, 9, day, "NO_QUERY", "u", "sun") for day in days] + [(4, 9, None, "NO_QUERY", "u", "coffee")]
+    posts = prepare_posts(spark.createDataFrame(rows, RAW_POSTS_DDL))
+    found = [tuple(r) for r in lexicon_drift(posts, min_samples=3).collect()]
+    assert found == [(1, "rain", 3, -1.0, 3, 1.0, 2.0), (2, "coffee", 3, -1.0, 3, 1.0, 2.0), (3, "sun", 3, 1.0, 3, 1.0, 0.0)]
+    assert lexicon_drift(posts, min_samples=4).count() == 0
 
 
 def test_shared_dir_is_a_fresh_folder_per_run(spark):
