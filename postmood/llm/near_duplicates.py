@@ -8,8 +8,8 @@ dealt into more than ``k`` parts, linked sets agree on some part entirely, and
 the hash of that part is a signature that both have.
 
 A large group of near copies has a number of pairs that grows with its square,
-but few of them matter. First every set is compared with a single partner, the
-one that shares most signatures with others, which links most of a group.
+but few of them matter. First every set is compared with a single partner, a
+central set that it shares many signatures with, which links most of a group.
 Then only pairs that are still in different groups are considered, and a
 parity sketch, which can only understate how much two sets differ, drops the
 hopeless ones inside the join. The rest are compared exactly.
@@ -216,22 +216,25 @@ def shared_signatures(rows: DataFrame, shingle_words: int, percent: int) -> Data
 
 
 def central_partners(members: DataFrame) -> DataFrame:
-    """One pair (``a``, ``b``) per set: itself and the most central set it shares a signature with.
+    """At most one pair (``a``, ``b``) per set: itself and a central set much like it.
 
     A set is central when many others have its signatures, as the original of
-    a group of edited copies has. Partners are always more central, so the
-    pairs make no circles.
+    a group of edited copies has. Each signature has a most central set; a set
+    is paired with the one that is so for most of its own signatures.
     """
     weights = members.groupBy("set").agg(F.sum("n_rows").alias("weight"))
-    rank = F.struct("weight", "set")
-    ranked = members.select("signature", "set").join(weights, "set").withColumn("rank", rank)
-    centres = ranked.groupBy("signature").agg(F.max("rank").alias("centre"))
+    ranked = members.select("signature", "set").join(weights, "set")
+    centres = ranked.groupBy("signature").agg(F.max(F.struct("weight", "set")).alias("centre"))
     return (
         ranked.join(centres, "signature")
-        .groupBy("set")
-        .agg(F.max("centre").alias("centre"))
         .where("centre.set != set")
-        .select(F.least("set", "centre.set").alias("a"), F.greatest("set", "centre.set").alias("b"))
+        .groupBy("set", "centre")
+        .agg(F.count("*").alias("shared"))
+        .groupBy("set")
+        .agg(F.max(F.struct("shared", "centre")).alias("best"))
+        .select(
+            F.least("set", "best.centre.set").alias("a"), F.greatest("set", "best.centre.set").alias("b")
+        )
         .distinct()
     )
 
