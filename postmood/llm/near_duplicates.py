@@ -36,7 +36,7 @@ PARITY_BITS = 2_048
 PARITY_WORDS = PARITY_BITS // 64
 # Sets over this size also have a wider sketch, since theirs differ in more
 # shingles than the short one has bits to tell apart.
-LARGE_SET = 1_500
+LARGE_SET = 3_000
 WIDE_PARITY_BITS = 16_384
 
 
@@ -246,7 +246,20 @@ def pairs_across_groups(members: DataFrame, texts: DataFrame, groups: DataFrame,
         .join(groups.withColumnRenamed("node", "set"), "set", "left")
         .withColumn("group", F.coalesce("group", "set"))
     )
-    mixed = grouped.groupBy("signature").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).where("g1 < g2")
+    # Sets that share one signature often share many. Of signatures with the
+    # same sets one is enough; two digests of a signature's sets tell which.
+    mixed = (
+        grouped.groupBy("signature")
+        .agg(
+            F.min("group").alias("g1"),
+            F.max("group").alias("g2"),
+            F.bit_xor("set").alias("sets"),
+            F.bit_xor(F.xxhash64("set")).alias("sets_again"),
+        )
+        .where("g1 < g2")
+        .groupBy("sets", "sets_again")
+        .agg(F.min("signature").alias("signature"))
+    )
     sketches = texts.select("set", "n", "wide", *[F.col("parity")[i].alias(f"p{i}") for i in range(PARITY_WORDS)])
     sides = stored(grouped.join(mixed.select("signature"), "signature").join(sketches, "set"), "open-signatures")
     a, b = sides.alias("a"), sides.alias("b")
