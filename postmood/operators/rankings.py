@@ -27,7 +27,7 @@ LARGEST_LIMIT = 2**31 - 1
 def _order(columns: Sequence[str], ascending: bool | Sequence[bool]) -> list[Column]:
     flags = [ascending] * len(columns) if isinstance(ascending, bool) else list(ascending)
     return [
-        F.col(c).asc_nulls_last() if up else F.col(c).desc_nulls_last()
+        F.col(c).asc_nulls_first() if up else F.col(c).desc_nulls_last()
         for c, up in zip(columns, flags)
     ]
 
@@ -68,9 +68,9 @@ def words_by_sentiment(
     all descending when positive, all ascending otherwise, so among equal
     means the negative list puts the least frequent word first. There is no
     filter on the sign of the mean. A word whose every occurrence is
-    unlabelled has a NULL mean; it ranks after every word with a mean in
-    both directions, since it is neither positive nor negative. Columns:
-    ``rank, word, count, total_sentiment, avg_sentiment``.
+    unlabelled has a NULL mean, which counts as the smallest: it comes last
+    in the positive list and first in the negative one. Columns: ``rank,
+    word, count, total_sentiment, avg_sentiment``.
     """
     require_columns(lexicon, ["word", "count", "total_sentiment", "avg_sentiment"], "lexicon")
     qualified = lexicon.where(F.col("count") >= min_samples)

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from postmood.functions.labels import scale_polarity
 from postmood.functions.text import clean_text, remove_stop_words, tokenize
 from postmood.functions.time import epoch_seconds, parse_timestamp
-from postmood.operators import drift, lookups, posts, quality, rankings, scoring, sketches, summaries
+from postmood.operators import drift, lookups, posts, quality, rankings, relations, scoring, sketches, summaries
 from postmood.operators.classifier import polarity_classifier
+from postmood.plans import stored_tables
 from postmood.plans.lexicon_store import LexiconStore
 from postmood.sources.posts import (
     PROBE_TEXTS_DDL,
@@ -290,3 +291,33 @@ def heavy_hitter_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def author_activity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_user_activity_quantiles(posts_table(spark, tables_dir))
 
+
+
+# Relations between posts, and reports from stored tables.
+
+
+def mentioned_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return relations.mention_sentiments(raw_posts(spark, tables_dir))
+
+
+def audited_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return relations.label_audit(raw_posts(spark, tables_dir))
+
+
+def companions_of_requested_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return relations.word_companions(posts_table(spark, tables_dir), word_probes(spark, tables_dir))
+
+
+def reports_from_stored_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store posts and lexicon once, then make every standing report from them."""
+    folder = new_run_dir(spark, "reports")
+    stored_tables.store_tables(spark, posts_table(spark, tables_dir), folder)
+    return stored_tables.standing_reports(spark, folder)
+
+
+def lexicon_after_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store posts and lexicon, erase the requested authors, and return the lexicon that is left."""
+    before, after = new_run_dir(spark, "posts"), new_run_dir(spark, "posts-after-erasure")
+    stored_tables.store_tables(spark, posts_table(spark, tables_dir), before)
+    stored_tables.erase_authors(spark, before, user_probes(spark, tables_dir), after)
+    return stored_tables.stored_lexicon(spark, after)

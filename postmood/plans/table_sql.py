@@ -218,7 +218,7 @@ FROM user_probes p LEFT JOIN users u ON p."user" = u."user"
 
 
 def _ranking(source: str, key: str, ascending: bool, min_samples: int = 2, limit: int = 20) -> str:
-    direction = "ASC NULLS LAST" if ascending else "DESC NULLS LAST"
+    direction = "ASC NULLS FIRST" if ascending else "DESC NULLS LAST"
     order = f"avg_sentiment {direction}, count {direction}, {key} {direction}"
     return f"""
 SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS rank, {key}, count,
@@ -407,3 +407,78 @@ SELECT * FROM (
   FROM tweets
 ) WHERE len(reasons) > 0
 """
+
+MENTIONED_ACCOUNTS_SQL = _WITH_USERS + r""",
+mentions AS (
+  SELECT unnest(list_distinct(regexp_extract_all(text, '(?:^|[^A-Za-z0-9_])@([A-Za-z0-9_]+)', 1))) AS name, sentiment
+  FROM posts
+)
+SELECT name AS "user", count(*) AS mentions, sum(sentiment) / count(*) AS mention_avg,
+       coalesce(any_value(u.count), 0) AS own_posts, any_value(u.avg_sentiment) AS own_avg
+FROM mentions LEFT JOIN users u ON u."user" = name GROUP BY name
+"""
+
+_NUMBERED = "numbered AS (SELECT *, row_number() OVER () AS row_no FROM tweets)"
+
+AUDITED_LABELS_SQL = f"""WITH {_NUMBERED},
+{_posts_cte(table='numbered', extra=', polarity, row_no')},
+own AS (
+  SELECT row_no, word, count(*) AS k, coalesce(sum(sentiment), 0) AS s
+  FROM (SELECT row_no, sentiment, unnest(tokens) AS word FROM posts) GROUP BY row_no, word
+),
+words AS (SELECT word, sum(k) AS n, sum(s) AS total FROM own GROUP BY word),
+scored AS (
+  SELECT row_no, sum(k) AS known, sum(k * (total - s) / (n - k)) / sum(k) AS mean
+  FROM own JOIN words USING (word) WHERE n > k GROUP BY row_no
+),
+rounded AS (
+  SELECT tweet_id, polarity, CAST(coalesce(known, 0) AS INTEGER) AS known_words,
+         CASE WHEN abs(mean) < 1e-9 THEN 0 ELSE mean END AS score
+  FROM posts LEFT JOIN scored USING (row_no) WHERE polarity IN (0, 4)
+)
+SELECT *, coalesce((polarity = 4 AND score < 0) OR (polarity = 0 AND score > 0), false) AS suspect FROM rounded
+"""
+
+REQUESTED_COMPANIONS_SQL = f"""WITH {_NUMBERED},
+{_posts_cte(table='numbered', extra=', row_no')},
+held AS (SELECT row_no, sentiment, unnest(list_distinct(tokens)) AS word FROM posts),
+frequency AS (SELECT word, count(*) AS n FROM held GROUP BY word),
+shared AS (
+  SELECT a.word, b.word AS companion, count(*) AS posts, sum(a.sentiment) / count(*) AS avg_sentiment
+  FROM held a JOIN held b ON a.row_no = b.row_no AND a.word <> b.word
+  WHERE a.word IN (SELECT word FROM word_probes WHERE word IS NOT NULL) GROUP BY a.word, b.word
+),
+compared AS (
+  SELECT s.*, posts - CAST(a.n * b.n AS DOUBLE) / (SELECT count(*) FROM tweets) AS excess
+  FROM shared s JOIN frequency a ON a.word = s.word JOIN frequency b ON b.word = s.companion
+)
+SELECT word, CAST(row_number() OVER (PARTITION BY word ORDER BY excess DESC, companion) AS INTEGER) AS rank,
+       companion, posts, excess, avg_sentiment
+FROM compared QUALIFY rank <= 20
+"""
+
+LEXICON_AFTER_ERASURE_SQL = f"""WITH kept AS (
+  SELECT * FROM tweets
+  WHERE "user" IS NULL OR "user" NOT IN (SELECT "user" FROM user_probes WHERE "user" IS NOT NULL)
+),
+{_posts_cte(table='kept')},
+{_words_cte()},
+{_LEXICON_CTE}
+SELECT word, count, total_sentiment, avg_sentiment FROM lexicon
+"""
+
+
+def _report(name: str, position: str, key: str, query: str) -> str:
+    return (
+        f"SELECT '{name}' AS report, {position} AS position, {key} AS name, "
+        f"count, total_sentiment, avg_sentiment FROM ({query})"
+    )
+
+
+STORED_REPORTS_SQL = " UNION ALL ".join([
+    _report("hour", "hour", "NULL::VARCHAR", HOURLY_SENTIMENT_SQL),
+    _report("words_positive", "rank", "word", TOP_POSITIVE_WORDS_SQL),
+    _report("words_negative", "rank", "word", TOP_NEGATIVE_WORDS_SQL),
+    _report("users_positive", "rank", '"user"', TOP_POSITIVE_USERS_SQL),
+    _report("users_negative", "rank", '"user"', TOP_NEGATIVE_USERS_SQL),
+])

@@ -30,6 +30,11 @@ PAIRS = {
     "author_table": (jobs.author_table, sql.AUTHOR_SUMMARY_SQL),
     "hourly_sentiment": (jobs.hourly_sentiment, sql.HOURLY_SENTIMENT_SQL),
     "daily_sentiment": (jobs.daily_sentiment, sql.DAILY_SENTIMENT_SQL),
+    "mentioned_accounts": (jobs.mentioned_accounts, sql.MENTIONED_ACCOUNTS_SQL),
+    "audited_labels": (jobs.audited_labels, sql.AUDITED_LABELS_SQL),
+    "companions_of_requested_words": (jobs.companions_of_requested_words, sql.REQUESTED_COMPANIONS_SQL),
+    "reports_from_stored_tables": (jobs.reports_from_stored_tables, sql.STORED_REPORTS_SQL),
+    "lexicon_after_erasure": (jobs.lexicon_after_erasure, sql.LEXICON_AFTER_ERASURE_SQL),
     "label_sum": (jobs.label_sum, sql.LABEL_SUM_SQL),
     "hourly_lexicon": (jobs.hourly_lexicon, sql.HOURLY_LEXICON_SQL),
     "daily_lexicon": (jobs.daily_lexicon, sql.DAILY_LEXICON_SQL),
