@@ -32,12 +32,11 @@ from postmood.llm.shingles import mix, run_hashes, word_hashes, words_of
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 BAND_GROWTH = 1.25
-PARITY_BITS = 2_048
+PARITY_BITS = 512
 PARITY_WORDS = PARITY_BITS // 64
 # Sets over this size also have a wider sketch, since theirs differ in more
-# shingles than the short one has bits to tell apart.
-LARGE_SET = 3_000
-WIDE_PARITY_BITS = 16_384
+# shingles than the short one has bits to tell apart. It grows with the set.
+LARGE_SET = 800
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
@@ -64,6 +63,11 @@ def parity(shingles: np.ndarray, bits: int = PARITY_BITS) -> np.ndarray:
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
+def wide_parity(shingles: np.ndarray) -> np.ndarray | None:
+    """For large sets, a sketch of at least as many bits as shingles, a power of two."""
+    return parity(shingles, 1 << len(shingles).bit_length()) if len(shingles) > LARGE_SET else None
+
+
 def most_differences(total_size: int, percent: int) -> int:
     """In how many shingles two linked sets can differ, given the sum of their sizes."""
     return (100 - percent) * total_size // (100 + percent)
@@ -109,6 +113,18 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found).view(np.int64)
 
 
+def folded(sketch: Column, length: Column) -> Column:
+    """``sketch`` at half its width if it is longer than ``length``.
+
+    A bit of the narrower sketch is the parity of the two it stands for. Sets
+    near enough in size to be linked have widths that differ at most twofold.
+    """
+    halves = F.zip_with(
+        F.slice(sketch, 1, length), F.slice(sketch, length + 1, length), lambda x, y: x.bitwiseXOR(y)
+    )
+    return F.when(F.array_size(sketch) > length, halves).otherwise(sketch)
+
+
 def link_limit(size_a: Column, size_b: Column, percent: int) -> Column:
     return F.floor((100 - percent) * (size_a + size_b) / (100 + percent))
 
@@ -138,10 +154,7 @@ def group_near_duplicates(
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
                     pa.array([parity(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
-                    pa.array(
-                        [parity(s, WIDE_PARITY_BITS) if len(s) > LARGE_SET else None for s in sets],
-                        pa.list_(pa.int64()),
-                    ),
+                    pa.array([wide_parity(s) for s in sets], pa.list_(pa.int64())),
                 ],
                 ["id", "n", "set", "parity", "wide"],
             )
@@ -261,15 +274,24 @@ def pairs_across_groups(members: DataFrame, texts: DataFrame, groups: DataFrame,
         .agg(F.min("signature").alias("signature"))
     )
     sketches = texts.select("set", "n", "wide", *[F.col("parity")[i].alias(f"p{i}") for i in range(PARITY_WORDS)])
-    sides = stored(grouped.join(mixed.select("signature"), "signature").join(sketches, "set"), "open-signatures")
+    # With the rows of a set side by side, its repeated sketches compress well.
+    open_rows = grouped.join(mixed.select("signature"), "signature").repartition("set")
+    sides = stored(open_rows.join(sketches, "set").sortWithinPartitions("set"), "open-signatures")
     a, b = sides.alias("a"), sides.alias("b")
     differing = reduce(
         Column.__add__,
         [F.bit_count(F.col(f"a.p{i}").bitwiseXOR(F.col(f"b.p{i}"))) for i in range(PARITY_WORDS)],
     )
     limit = link_limit(F.col("a.n"), F.col("b.n"), percent)
+    wide_a, wide_b = F.col("a.wide"), F.col("b.wide")
     differing_widely = F.aggregate(
-        F.zip_with("a.wide", "b.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x
+        F.zip_with(
+            folded(wide_a, F.array_size(wide_b)),
+            folded(wide_b, F.array_size(wide_a)),
+            lambda x, y: F.bit_count(x.bitwiseXOR(y)),
+        ),
+        F.lit(0),
+        lambda n, x: n + x,
     )
     may_link = (
         (F.abs(F.col("a.n") - F.col("b.n")) <= limit)

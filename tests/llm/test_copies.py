@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from itertools import combinations
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from postmood.llm import decontamination, near_duplicates, repeated_passages
 
 
@@ -38,6 +41,26 @@ def test_groups_equal_brute_force(docs, prose):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == groups_by_force(rows, 4, 85)
 
 
+def test_large_sets_of_nearly_equal_size_are_grouped(docs, prose):
+    text, edited = prose
+    rows = []
+    # Around 1,024 shingles the width of the sketch doubles.
+    for start, edits in ((10, 4), (30, 30)):
+        source = text(1_020)
+        rows += [(start + i, f"{edited(source, edits)} {text(i * 2)}") for i in range(8)]
+    found = near_duplicates.group_near_duplicates(docs(rows)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups_by_force(rows, 5, 80)
+
+
+def test_folded_sketch_is_the_sketch_of_half_the_width(spark):
+    shingles = np.unique(near_duplicates.mix(np.arange(1_500, dtype=np.uint64)))
+    wide, narrow = (near_duplicates.parity(shingles, bits).tolist() for bits in (2_048, 1_024))
+    row = spark.createDataFrame([(wide, narrow)], "wide array<bigint>, narrow array<bigint>")
+    halved = near_duplicates.folded(F.col("wide"), F.array_size("narrow"))
+    same = near_duplicates.folded(F.col("narrow"), F.array_size("wide"))
+    assert tuple(row.select(halved, same).first()) == (narrow, narrow)
+
+
 def test_groups_of_odd_tables(docs):
     rows = [(None, "a b c d e f"), (7, "a b c d e f"), (7, "a b c d e f"), (None, None)]
     found = near_duplicates.group_near_duplicates(docs(rows)).collect()
