@@ -3,7 +3,8 @@
 A page is cut into flat blocks of text. Each block is described by its words,
 the share of them that are links, the same two figures of the blocks before
 and after it, and by what kind of element it stands in. A decision tree fitted
-on the small labelled table below tells text from boilerplate.
+on the small labelled table below tells text from boilerplate. The names of
+elements and classes only shift how long and how free of links a block must be.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import html
 import re
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
@@ -23,36 +25,48 @@ from pyspark.sql import functions as F
 FEATURES = (
     "place", "words", "link_share", "words_before", "link_share_before", "words_after", "link_share_after",
 )
-# Where a block stands: in a menu, advert or other marked extra (or outside the
-# marked article), in no marked element at all, or in the article.
-EXTRA, UNMARKED, ARTICLE = -1, 0, 1
+# Where a block stands, from the least to the most likely place of main text. A
+# marked block is in an element named like a menu, an advert or another extra;
+# outside means that the page has an article and the block is not in it.
+MARKED_OUTSIDE, OUTSIDE, MARKED, UNMARKED, ARTICLE = PLACES = range(5)
+NOWHERE = len(PLACES)
 
-# Blocks of news, blog, shop and forum pages without marked elements: words and
-# share of links of the block, of the one before and the one after, and whether
-# it is main text.
+# Blocks of news, blog, shop and forum pages: words and share of links of the
+# block, of the one before and the one after, and the least likely place where
+# such a block is still main text.
 LABELLED_BLOCKS = [
-    (1, 1.0, 1, 1.0, 2, 1.0, False),
-    (2, 1.0, 2, 1.0, 60, 0.0, False),
-    (3, 1.0, 50, 0.0, 2, 1.0, False),
-    (4, 0.0, 2, 1.0, 1, 1.0, False),
-    (5, 0.0, 3, 0.0, 0, 0.0, False),
-    (6, 0.5, 4, 1.0, 3, 0.5, False),
-    (8, 0.2, 60, 0.0, 0, 0.0, False),
-    (9, 1.0, 40, 0.0, 9, 1.0, False),
-    (18, 0.9, 20, 0.9, 15, 0.9, False),
-    (30, 0.8, 10, 1.0, 25, 0.7, False),
-    (60, 0.7, 6, 1.0, 50, 0.8, False),
-    (7, 0.0, 2, 1.0, 60, 0.0, True),
-    (8, 0.0, 45, 0.0, 70, 0.0, True),
-    (4, 0.0, 80, 0.0, 90, 0.1, True),
-    (2, 0.0, 55, 0.0, 48, 0.0, True),
-    (16, 0.0, 9, 0.0, 22, 0.0, True),
-    (20, 0.0, 3, 1.0, 2, 1.0, True),
-    (25, 0.1, 30, 0.0, 4, 0.0, True),
-    (40, 0.0, 1, 1.0, 35, 0.0, True),
-    (70, 0.2, 50, 0.0, 6, 1.0, True),
-    (120, 0.0, 0, 0.0, 0, 0.0, True),
-    (55, 0.3, 40, 0.1, 60, 0.2, True),
+    (1, 1.0, 1, 1.0, 2, 1.0, NOWHERE),
+    (3, 1.0, 3, 1.0, 4, 0.0, NOWHERE),
+    (3, 1.0, 50, 0.0, 2, 1.0, NOWHERE),
+    (1, 1.0, 2, 1.0, 0, 0.0, NOWHERE),
+    (9, 1.0, 40, 0.0, 9, 1.0, NOWHERE),
+    (18, 0.9, 20, 0.9, 15, 0.9, NOWHERE),
+    (30, 0.8, 10, 1.0, 25, 0.7, NOWHERE),
+    (60, 0.7, 6, 1.0, 50, 0.8, NOWHERE),
+    (2, 1.0, 2, 1.0, 60, 0.0, ARTICLE),
+    (4, 1.0, 60, 0.0, 70, 0.0, ARTICLE),
+    (4, 0.0, 2, 1.0, 1, 1.0, ARTICLE),
+    (5, 0.0, 3, 0.0, 0, 0.0, ARTICLE),
+    (6, 0.5, 4, 1.0, 3, 0.5, ARTICLE),
+    (8, 0.2, 60, 0.0, 0, 0.0, ARTICLE),
+    (7, 0.0, 2, 1.0, 60, 0.0, UNMARKED),
+    (4, 0.0, 80, 0.0, 90, 0.1, UNMARKED),
+    (2, 0.0, 55, 0.0, 48, 0.0, UNMARKED),
+    (16, 0.0, 9, 0.0, 22, 0.0, MARKED),
+    (20, 0.0, 3, 1.0, 2, 1.0, MARKED),
+    (15, 0.0, 2, 1.0, 18, 0.0, MARKED),
+    (15, 0.0, 2, 0.0, 0, 0.0, MARKED),
+    (17, 0.0, 20, 0.0, 0, 0.0, MARKED),
+    (8, 0.0, 45, 0.0, 70, 0.0, MARKED),
+    (25, 0.1, 30, 0.0, 4, 0.0, MARKED),
+    (40, 0.0, 1, 1.0, 35, 0.0, MARKED),
+    (70, 0.2, 50, 0.0, 6, 1.0, MARKED),
+    (120, 0.0, 0, 0.0, 0, 0.0, OUTSIDE),
+    (55, 0.3, 40, 0.1, 60, 0.2, MARKED),
+    (90, 0.0, 80, 0.0, 70, 0.0, OUTSIDE),
+    (110, 0.1, 95, 0.0, 120, 0.1, OUTSIDE),
+    (200, 0.0, 150, 0.0, 180, 0.0, MARKED_OUTSIDE),
+    (260, 0.1, 220, 0.0, 190, 0.0, MARKED_OUTSIDE),
 ]
 
 _ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*+"""
@@ -70,7 +84,8 @@ _INLINE = frozenset(
     " span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_EXTRA_ELEMENTS = frozenset("nav aside footer form menu dialog figcaption".split())
+_EXTRA_ELEMENTS = frozenset("nav aside footer menu dialog".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _EXTRA_NAMES = re.compile(
     r"(?<![a-z])(?:ads?|adverts?|advertisements?|advertising|alert|banner|breadcrumbs?|comments?|complementary"
@@ -84,26 +99,60 @@ _ARTICLE_NAMES = re.compile(
 )
 
 
-def element_place(name: str, attributes: str, inside: int) -> int:
-    """The place of what stands in an element, given that of the element itself."""
-    if inside == EXTRA or name in _EXTRA_ELEMENTS or (name == "header" and inside != ARTICLE):
-        return EXTRA
+class Surroundings(NamedTuple):
+    """What is known of an element from its own name and those around it."""
+
+    # In a menu, an aside, a footer or the like.
+    extra: bool = False
+    # How many forms and elements named like extras are around it.
+    marks: int = 0
+    # The number of marks around the article that it is in, if it is in one.
+    article: int | None = None
+
+
+def surroundings(name: str, attributes: str, outer: Surroundings) -> Surroundings:
+    """The surroundings of what stands in an element, given those of the element itself.
+
+    Classes and ids of articles and headings often name their subject, so they
+    tell nothing, and marks around a heading inside an article do not count for it.
+    """
+    if name in _EXTRA_ELEMENTS or (name == "header" and outer.article is None):
+        return outer._replace(extra=True)
+    if name in ("article", "main"):
+        return outer if outer.extra or outer.article is not None else outer._replace(article=outer.marks)
+    if name in _HEADINGS:
+        return outer._replace(marks=outer.article or 0)
+    if name in ("html", "body"):
+        return outer
     named = " ".join(_NAMES.findall(attributes)) if attributes else ""
-    if named and name not in ("html", "body") and _EXTRA_NAMES.search(named):
-        return EXTRA
-    if name in ("article", "main") or (named and name != "body" and _ARTICLE_NAMES.search(named)):
-        return ARTICLE
-    return inside
+    if name == "form" or (named and _EXTRA_NAMES.search(named)):
+        return outer._replace(marks=outer.marks + 1)
+    if named and not outer.extra and outer.article is None and _ARTICLE_NAMES.search(named):
+        return outer._replace(article=outer.marks)
+    return outer
+
 
+def block_place(block: Surroundings, shared: int | None) -> int:
+    """The place of a block on a page whose least marked article has ``shared`` marks around it.
 
-def text_blocks(page: str | None) -> list[tuple[str, int, int, int]]:
-    """The blocks of a page in order: text, place, words, and words in links."""
-    blocks: list[tuple[str, int, int, int]] = []
+    Those marks do not count, as they come from a wrapper of the whole page.
+    """
+    if block.article is None:
+        marked = block.extra or block.marks > (shared or 0)
+        if shared is None:
+            return MARKED if marked else UNMARKED
+        return MARKED_OUTSIDE if marked else OUTSIDE
+    return MARKED if block.extra or block.marks > shared else ARTICLE
+
+
+def text_blocks(page: str | None) -> list[tuple[str, Surroundings, int, int]]:
+    """The blocks of a page in order: text, surroundings, words, and words in links."""
+    blocks: list[tuple[str, Surroundings, int, int]] = []
     pieces: list[str] = []
     links: list[str] = []
-    open_elements: list[tuple[str, int]] = []
-    place = UNMARKED
-    paragraph: int | None = None
+    open_elements: list[tuple[str, Surroundings]] = []
+    place = Surroundings()
+    paragraph: Surroundings | None = None
     in_link = False
 
     def close_block() -> None:
@@ -135,11 +184,11 @@ def text_blocks(page: str | None) -> list[tuple[str, int, int, int]]:
         close_block()
         paragraph, in_link = None, False
         if name == "p":
-            paragraph = None if closing else element_place(name, tag[4], place)
+            paragraph = None if closing else surroundings(name, tag[4], place)
         elif not closing:
             if name not in _VOID:
                 open_elements.append((name, place))
-                place = element_place(name, tag[4], place)
+                place = surroundings(name, tag[4], place)
         elif any(name == opened for opened, _ in open_elements):
             while True:
                 opened, place = open_elements.pop()
@@ -152,26 +201,21 @@ def text_blocks(page: str | None) -> list[tuple[str, int, int, int]]:
 
 def block_rows(page: str | None) -> list[tuple]:
     """Per block its text and ``FEATURES``; one empty block for a page without text."""
-    blocks = text_blocks(page) or [("", EXTRA, 0, 0)]
-    if any(place == ARTICLE for _, place, _, _ in blocks):
-        blocks = [(text, place or EXTRA, words, links) for text, place, words, links in blocks]
+    blocks = text_blocks(page) or [("", Surroundings(), 0, 0)]
+    shared = min((around.article for _, around, _, _ in blocks if around.article is not None), default=None)
     figures = [(0, 0.0), *((words, links / max(words, 1)) for _, _, words, links in blocks), (0, 0.0)]
     return [
-        (text, place, *figures[i + 1], *figures[i], *figures[i + 2])
-        for i, (text, place, _, _) in enumerate(blocks)
+        (text, block_place(around, shared), *figures[i + 1], *figures[i], *figures[i + 2])
+        for i, (text, around, _, _) in enumerate(blocks)
     ]
 
 
 def fit_block_tree(spark: SparkSession) -> PipelineModel:
-    """The decision tree, fitted on ``LABELLED_BLOCKS``.
-
-    Blocks of every size also stand inside articles, where all of them are main
-    text, and inside marked extras, where none is.
-    """
+    """The decision tree, fitted on ``LABELLED_BLOCKS`` in every place."""
     rows = [
-        (float(place), *map(float, figures), float(label))
-        for *figures, is_text in LABELLED_BLOCKS
-        for place, label in ((EXTRA, False), (UNMARKED, is_text), (ARTICLE, True))
+        (float(place), *map(float, figures), float(place >= least))
+        for *figures, least in LABELLED_BLOCKS
+        for place in PLACES
     ]
     labelled = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in (*FEATURES, "label"))).coalesce(1)
     tree = DecisionTreeClassifier(maxDepth=8, seed=1)

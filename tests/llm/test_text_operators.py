@@ -34,6 +34,24 @@ def test_main_text_without_marks_goes_by_length_and_links(spark):
     assert main_text.extract_main_text(pages).first().text == f"{body} {body}"
 
 
+def test_names_of_elements_alone_do_not_decide(spark):
+    body = "A long paragraph of plain words that goes on for quite a while and says something of note."
+    links = '<ul class="tags"><li><a href="/a">One</a></li><li><a href="/b">Two</a></li></ul>'
+    pages = {
+        f'<article class="post category-social"><p>{body}</p><p>Short.</p></article>': f"{body} Short.",
+        f'<main class="has-sidebar"><p>{body}</p></main>': body,
+        f'<div class="has-sidebar"><article><p>Short.</p><p>{body}</p></article></div>': f"Short. {body}",
+        f'<article><h2 id="search-and-rescue">Search</h2><p>{body}</p></article>': f"Search {body}",
+        f'<article><p>{body}</p><section id="discussion"><h2>Talk</h2><p>{body}</p></section></article>': f"{body} Talk {body}",
+        f"<article><p>{body}</p><figure><figcaption>A red boat</figcaption></figure></article>": f"{body} A red boat",
+        # Links in a row are no text, wherever they stand.
+        f"<article><p>{body}</p>{links}</article>": body,
+    }
+    table = spark.createDataFrame(list(enumerate(pages)), "page_id int, html string").selectExpr("*", "'u' AS url")
+    found = {r.page_id: r.text for r in main_text.extract_main_text(table).collect()}
+    assert found == dict(enumerate(pages.values()))
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return bpe.read_ranks(bpe.default_rank_file())
