@@ -4,6 +4,8 @@ An item may appear with a few words changed, dropped or added. If at most
 ``e`` words differ, then of ``e + 1`` pieces of the item at least one appears
 unchanged. All pieces are looked for at once; where one is found, a
 bit-parallel edit distance over words checks the text around it.
+
+In scripts that put no spaces between words every character counts as a word.
 """
 
 from __future__ import annotations
@@ -18,8 +20,6 @@ from pyspark.sql import functions as F
 
 # Share of an item's words that may differ.
 ERROR_SHARE = 0.1
-# Shorter items are phrases that ordinary text holds by chance.
-MIN_WORDS = 8
 # Items that one pass over the documents looks for, so that what is sent to
 # the executors is bounded however many items there are.
 ITEMS_PER_PASS = 20_000
@@ -27,6 +27,15 @@ ITEMS_PER_PASS = 20_000
 MATCHES_TYPE = "array<struct<item_id: bigint, n_errors: int, first_word: int>>"
 
 _WORD = re.compile(r"\w+")
+# Letters, vowel signs and digits of Chinese, Japanese, Thai, Lao, Burmese and Khmer.
+_UNSPACED = (
+    r"\u3005\u3007\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+    r"\u3041-\u3096\u3099\u309a\u309d-\u309f\u30a1-\u30fa\u30fc-\u30ff\u31f0-\u31ff\uff66-\uff9f"
+    r"\u0e01-\u0e3a\u0e40-\u0e4e\u0e50-\u0e59\u0e81-\u0ece\u0ed0-\u0edf"
+    r"\u1000-\u1049\u1050-\u109d\u1780-\u17d3\u17dd\u17e0-\u17e9"
+)
+_UNSPACED_CHARACTER = re.compile(f"[{_UNSPACED}]")
+_WORD_OR_CHARACTER = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")
 
 
 class Item(NamedTuple):
@@ -36,8 +45,12 @@ class Item(NamedTuple):
 
 
 def normalized_words(text: str) -> list[str]:
-    """Lower-cased runs of letters, digits and underscores; the rest separates."""
-    return _WORD.findall(text.lower())
+    """Lower-cased runs of letters, digits and underscores; the rest separates.
+
+    Characters of scripts without spaces are words of their own.
+    """
+    word = _WORD if text.isascii() or not _UNSPACED_CHARACTER.search(text) else _WORD_OR_CHARACTER
+    return word.findall(text.lower())
 
 
 def pieces(item: Item) -> Iterator[tuple[int, list[str]]]:
@@ -104,7 +117,8 @@ class Finder:
             for number, offset, length in uses:
                 item = self.items[number]
                 start = position - length - offset
-                if (number, start) in done:
+                # Places come in order, so no later one is better than an exact copy.
+                if (number, start) in done or best.get(number, (1,))[0] == 0:
                     continue
                 done.add((number, start))
                 first = max(0, start - item.budget)
@@ -155,16 +169,17 @@ def with_benchmark_matches(
     item_id: str = "item_id",
     item_text: str = "text",
     error_share: float = ERROR_SHARE,
-    min_words: int = MIN_WORDS,
+    min_words: int = 1,
     column: str = "matches",
 ) -> DataFrame:
     """``docs`` with an array of the benchmark items that each text holds.
 
     An entry has the item's id, the number of word edits (``n_errors``, at most
-    ``error_share`` of the item's words) and the place of its first word. Case
-    and punctuation are ignored. NULL or empty texts and items match nothing,
-    nor do items under ``min_words`` words; repeated items are listed once per
-    row of ``benchmark``. A column that already has the name is replaced.
+    ``error_share`` of the item's words, so none in short items) and the place
+    of its first word. Case and punctuation are ignored. NULL or empty texts and
+    items match nothing; repeated items are listed once per row of ``benchmark``.
+    Ordinary text holds items of a word or two by chance: ``min_words`` leaves
+    out shorter items on request. A column that already has the name is replaced.
     """
     parts = [
         matches_column(docs.sparkSession, F.col(text), items)

@@ -142,3 +142,21 @@ def test_benchmark_items_are_found_with_small_edits(docs, prose, spark):
     assert {r.doc_id for r in clean.collect()} == {i for i, _ in rows} - {i for i, _, _ in expected}
     assert clean.columns == docs(rows).columns
     assert decontamination.find_contamination(docs(rows), benchmark.limit(0)).count() == 0
+
+
+def test_short_items_and_scripts_without_spaces_are_found(docs, prose, spark):
+    text, _ = prose
+    # Made-up questions.
+    short, chinese = "Who built the red bridge?", "请问哪一座城市在去年夏天举办了最大的风筝节"
+    benchmark = spark.createDataFrame([(1, short), (2, chinese), (3, "茶")], "item_id int, text string")
+    rows = [
+        (1, f"{text(20)} {short.lower()} {text(20)} {short}"),
+        (2, f"{text(20)} who built the blue bridge {text(20)}"),
+        (3, f"他说:{chinese}?没有人知道。"),
+        (4, f"他说{chinese.replace('夏', '冬')}没有人知道"),
+        (5, "没有人知道"),
+        (6, "Tea 茶!"),
+    ]
+    found = decontamination.find_contamination(docs(rows), benchmark).collect()
+    assert {tuple(r) for r in found} == {(1, 1, 0, 20), (3, 2, 0, 2), (4, 2, 1, 2), (6, 3, 0, 1)}
+    assert {r.doc_id for r in decontamination.drop_contaminated(docs(rows), benchmark).collect()} == {2, 5}
