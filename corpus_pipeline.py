@@ -23,9 +23,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents that are near copies of each other keep the one with the smallest id."""
-    copies = near_duplicates.group_near_duplicates(docs).where("component_id < doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Of documents that are near copies of each other keep the one with the smallest id.
+
+    Ids may be missing or repeated, so rows are told apart by a key of their
+    own. It is stored, since a second reading could number them differently.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates.group_near_duplicates(rows, key="_row").select("_row", "component_id")
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row"))
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -143,7 +143,10 @@ def group_near_duplicates(
     intersection is at least ``percent`` times that of their union. Documents
     without words are linked with nothing. A NULL key is never the smallest.
     """
-    rows = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
+    # Keys may be missing or repeated, so texts are looked up by their hash.
+    rows = docs.select(
+        F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("hash")
+    )
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,17 +154,18 @@ def group_near_duplicates(
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id"),
+                    batch.column("hash"),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
                     pa.array([parity(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
                     pa.array([wide_parity(s) for s in sets], pa.list_(pa.int64())),
                 ],
-                ["id", "n", "set", "parity", "wide"],
+                ["id", "hash", "n", "set", "parity", "wide"],
             )
 
     described = stored(
         rows.mapInArrow(
-            describe, "id bigint, n bigint, set bigint, parity array<bigint>, wide array<bigint>"
+            describe, "id bigint, hash bigint, n bigint, set bigint, parity array<bigint>, wide array<bigint>"
         ),
         "shingle-sets",
     )
@@ -169,10 +173,11 @@ def group_near_duplicates(
     wanted = (
         described.join(members.select("set").distinct(), "set")
         .groupBy("set")
-        .agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "parity", "wide")])
+        .agg(F.min("hash").alias("hash"), *[F.first(c).alias(c) for c in ("n", "parity", "wide")])
     )
     # Equal sets have equal shingles, so any of their texts stands for all.
-    texts = stored(wanted.join(rows.dropDuplicates(["id"]), "id").select("set", "n", "parity", "wide", "text"), "candidates")
+    different = rows.select("hash", "text").dropDuplicates(["hash"])
+    texts = stored(wanted.join(different, "hash").select("set", "n", "parity", "wide", "text"), "candidates")
 
     tried = stored(central_partners(members), "partners")
     groups = connect(linked(tried, texts, shingle_words, percent))

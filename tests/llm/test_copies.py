@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from postmood.llm import decontamination, near_duplicates, repeated_passages
 
 
@@ -68,6 +69,17 @@ def test_groups_of_odd_tables(docs):
     assert near_duplicates.group_near_duplicates(docs([])).count() == 0
 
 
+def test_missing_and_repeated_ids_hide_no_copies(docs, prose, spark):
+    text, edited = prose
+    first, second, other = text(150), text(150), text(150)
+    rows = [(1, first), (2, second), (2, edited(first, 1)), (3, other), (3, other), (None, edited(second, 1)), (4, ""), (4, "")]
+    found = near_duplicates.group_near_duplicates(docs(rows)).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in found if r.n_shingles) == [(0, 2), (1, 1), (2, 1), (2, 2), (3, 3), (3, 3)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs(rows), "")
+    assert kept.schema == docs(rows).schema
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(1, first), (2, second), (3, other), (4, ""), (4, "")])
+
+
 def cut_by_force(rows, window):
     first, out = {}, {}
     split = {i: (text or "").encode().split() for i, text in rows}
