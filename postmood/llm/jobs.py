@@ -75,7 +75,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def shard_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document, each shard within its byte limit."""
-    return sharding.assign_shards(table(spark, folder, "documents"))
+    return sharding.assign_shards(table(spark, folder, "documents")).select("doc_id", "n_bytes", "shard")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

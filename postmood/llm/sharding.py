@@ -29,7 +29,7 @@ def assign_shards(
     text: str = "text",
     max_bytes: int = MAX_SHARD_BYTES,
 ) -> DataFrame:
-    """One row per input row: the keys, ``n_bytes`` of the text, and ``shard``.
+    """``docs`` with ``n_bytes`` of the text and ``shard``.
 
     ``shard`` names a group of rows with at most ``max_bytes`` of UTF-8 text;
     a text over the limit has a shard of its own. It is ``b`` followed by the
@@ -38,64 +38,70 @@ def assign_shards(
     runs, and a run and page number follow the bits. NULL texts count 0 bytes,
     NULL keys are a key like any other, and an empty table gives no rows.
     """
+    own = [F.col(f"`{c}`") for c in docs.columns if c not in ("n_bytes", "shard")]
     rows = docs.select(
-        *keys,
+        *own,
         F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint").alias("n_bytes"),
-        F.xxhash64(*keys).alias("hash"),
+        F.xxhash64(*keys).alias("_hash"),
     )
     total = rows.agg(F.sum("n_bytes")).first()[0] or 0
     bits = min(MAX_BITS, max(1, math.ceil(math.log2(max(1.0, total / max_bytes))) + EXTRA_BITS))
-    rows = rows.withColumn("cell", F.shiftrightunsigned("hash", 64 - bits))
+    rows = rows.withColumn("_cell", F.shiftrightunsigned("_hash", 64 - bits))
 
     directory = split_directory(rows, bits, max_bytes)
-    placed = rows.join(directory, "cell")
-    prefix = F.lpad(F.conv(F.col("cell").cast("string"), 10, 2), bits, "0")
-    name = F.concat(F.lit("b"), F.substring(prefix, F.lit(1), F.col("depth")))
-    by_bits = placed.where("fits").select(*keys, "n_bytes", name.alias("shard"))
+    placed = rows.join(directory, "_cell")
+    prefix = F.lpad(F.conv(F.col("_cell").cast("string"), 10, 2), bits, "0")
+    name = F.concat(F.lit("b"), F.substring(prefix, F.lit(1), F.col("_depth")))
+    by_bits = placed.where("_fits").select(*own, "n_bytes", name.alias("shard"))
 
     # Numbering restarts in every run, so no task orders a whole hot key.
-    run = F.pmod(F.monotonically_increasing_id(), F.ceil(F.col("n_rows") / ROWS_PER_RUN))
-    order = Window.partitionBy("cell", "run").orderBy("is_large", "hash", "n_bytes")
+    run = F.pmod(F.monotonically_increasing_id(), F.ceil(F.col("_n_rows") / ROWS_PER_RUN))
+    order = Window.partitionBy("_cell", "_run").orderBy("_is_large", "_hash", "n_bytes")
     half = max(1, max_bytes // 2)
-    before = F.sum(F.when(F.col("is_large"), 0).otherwise(F.col("n_bytes"))).over(
+    before = F.sum(F.when(F.col("_is_large"), 0).otherwise(F.col("n_bytes"))).over(
         order.rowsBetween(Window.unboundedPreceding, -1)
     )
     page = F.when(
-        F.col("is_large"), F.concat(F.lit("large"), F.row_number().over(order).cast("string"))
+        F.col("_is_large"), F.concat(F.lit("large"), F.row_number().over(order).cast("string"))
     ).otherwise(F.floor(F.coalesce(before, F.lit(0)) / half).cast("string"))
     packed = (
-        placed.where("NOT fits")
-        .withColumn("run", run)
-        .withColumn("is_large", F.col("n_bytes") > half)
-        .withColumn("page", page)
-        .select(*keys, "n_bytes", F.concat_ws("-", name, "run", "page").alias("shard"))
+        placed.where("NOT _fits")
+        .withColumn("_run", run)
+        .withColumn("_is_large", F.col("n_bytes") > half)
+        .withColumn("_page", page)
+        .select(*own, "n_bytes", F.concat_ws("-", name, "_run", "_page").alias("shard"))
     )
     return by_bits.unionByName(packed)
 
 
+def write_shards(docs: DataFrame, path: str, **options) -> None:
+    """Write ``docs`` as Parquet under ``path``, one folder and file per shard."""
+    assign_shards(docs, **options).repartition("shard").write.partitionBy("shard").parquet(path)
+
+
 def split_directory(rows: DataFrame, bits: int, max_bytes: int) -> DataFrame:
-    """Per ``cell`` (the first ``bits`` hash bits): the depth of its bucket.
+    """Per ``_cell`` (the first ``bits`` hash bits): the depth of its bucket.
 
     The depth is the first at which the rows that share that many leading bits
     fit the limit; every bucket above it was over the limit and split. Where
-    even the full ``bits`` do not fit, ``fits`` is false.
+    even the full ``bits`` do not fit, ``_fits`` is false.
     """
-    cells = rows.groupBy("cell").agg(
-        F.sum("n_bytes").alias("cell_bytes"), F.count("*").alias("n_rows")
+    cells = rows.groupBy("_cell").agg(
+        F.sum("n_bytes").alias("cell_bytes"), F.count("*").alias("_n_rows")
     )
     levels = cells.select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(bits))).alias("depth")
-    ).withColumn("prefix", F.expr(f"shiftright(cell, {bits} - depth)"))
-    sizes = levels.groupBy("depth", "prefix").agg(F.sum("cell_bytes").alias("bucket_bytes"))
-    fitting = F.when(F.col("bucket_bytes") <= max_bytes, F.col("depth"))
+        "*", F.explode(F.sequence(F.lit(0), F.lit(bits))).alias("_depth")
+    ).withColumn("prefix", F.expr(f"shiftright(_cell, {bits} - _depth)"))
+    sizes = levels.groupBy("_depth", "prefix").agg(F.sum("cell_bytes").alias("bucket_bytes"))
+    fitting = F.when(F.col("bucket_bytes") <= max_bytes, F.col("_depth"))
     return (
-        levels.join(sizes, ["depth", "prefix"])
-        .groupBy("cell", "n_rows")
-        .agg(F.min(fitting).alias("depth"))
+        levels.join(sizes, ["_depth", "prefix"])
+        .groupBy("_cell", "_n_rows")
+        .agg(F.min(fitting).alias("_depth"))
         .select(
-            "cell",
-            "n_rows",
-            F.coalesce("depth", F.lit(bits)).alias("depth"),
-            F.col("depth").isNotNull().alias("fits"),
+            "_cell",
+            "_n_rows",
+            F.coalesce("_depth", F.lit(bits)).alias("_depth"),
+            F.col("_depth").isNotNull().alias("_fits"),
         )
     )

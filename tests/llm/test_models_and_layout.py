@@ -98,3 +98,12 @@ def test_shards_fit_their_limit(docs, prose, limit):
     if limit == 10**9:
         assert shards.count() == 1
     assert sharding.assign_shards(docs([]), max_bytes=limit).count() == 0
+
+
+def test_written_shards_hold_every_row_with_its_columns(docs, prose, spark, scratch):
+    text, _ = prose
+    table = docs([(i % 7, text(20)) for i in range(60)])
+    sharding.write_shards(table, f"{scratch}/shards", max_bytes=500)
+    written = spark.read.parquet(f"{scratch}/shards")
+    assert written.select("shard").distinct().count() > 7
+    assert sorted(written.select(*table.columns).collect()) == sorted(table.collect())
