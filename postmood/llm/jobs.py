@@ -1,7 +1,7 @@
 """Corpus jobs over a folder of Parquet tables, each taking ``(spark, folder)``.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages``
-(page_id, url, html), ``embeddings`` (vec_id, embedding), ``benchmark``
+(page_id, url, html), ``embeddings`` (vec_id, embedding, label), ``benchmark``
 (item_id, text) and ``labels`` (doc_id, quality, toxic).
 """
 
@@ -15,10 +15,12 @@ from postmood.llm import (
     decontamination,
     main_text,
     near_duplicates,
+    near_vectors,
     nearest,
     repeated_passages,
     sharding,
     site_quality,
+    token_alignment,
     toxicity,
 )
 
@@ -98,3 +100,13 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.group_near_duplicates(
         table(spark, folder, "documents"), shingle_words=4, percent=85
     )
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The links and the group of every vector among those of its label with a cosine of 0.98 or more."""
+    return near_vectors.link_near_vectors(table(spark, folder, "embeddings"))
+
+
+def tokenizer_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document how the tokens of two tokenizers align, and how usual their links are."""
+    return token_alignment.token_links(table(spark, folder, "documents"), token_alignment.default_tokenizers())
