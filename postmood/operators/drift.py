@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmood.functions.time import epoch_seconds
@@ -50,3 +50,38 @@ def lexicon_drift(posts: DataFrame, min_samples: int = MIN_SAMPLES, limit: int =
     )
     columns = ["word", "first_count", "first_avg", "second_count", "second_avg", "drift"]
     return top_k(compared, ["size", "samples", "word"], False, limit, columns)
+
+
+def mood_change_points(daily_lexicon: DataFrame, min_samples: int = MIN_SAMPLES) -> DataFrame:
+    """The date on which a word's mean label shifts most for good.
+
+    ``daily_lexicon`` is ``word_sentiment_by_date``. Every date of a word but its first
+    splits its occurrences into those before and those from that date on. The
+    change point is the split with the greatest ``strength``, the squared
+    difference of the two means times ``n1 * n2 / (n1 + n2)``, and the earliest
+    of equals. Words with fewer than ``min_samples`` occurrences or without any
+    shift have no row. Columns: ``word, date, before_count, before_avg,
+    after_count, after_avg, strength``.
+    """
+    # A word has at most one row per date, so no window grows with the posts.
+    whole = Window.partitionBy("word")
+    earlier = whole.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    total = F.coalesce("total_sentiment", F.lit(0.0))
+    split = daily_lexicon.select(
+        "word", "date",
+        F.sum("count").over(whole).alias("count"), F.sum(total).over(whole).alias("total"),
+        F.sum("count").over(earlier).alias("before_count"), F.sum(total).over(earlier).alias("before_total"),
+    ).where((F.col("count") >= min_samples) & F.col("before_count").isNotNull())
+    compared = split.select(
+        "word", "date", "before_count", (F.col("before_total") / F.col("before_count")).alias("before_avg"),
+        (F.col("count") - F.col("before_count")).alias("after_count"),
+        ((F.col("total") - F.col("before_total")) / (F.col("count") - F.col("before_count"))).alias("after_avg"),
+    )
+    n1, n2 = F.col("before_count").cast("double"), F.col("after_count").cast("double")
+    strength = F.round(n1 * n2 / (n1 + n2) * F.pow(F.col("after_avg") - F.col("before_avg"), 2), 9)
+    columns = ["date", "before_count", "before_avg", "after_count", "after_avg", "strength"]
+    best = F.max_by(F.struct(*columns), F.struct("strength", -F.unix_date("date")))
+    return (
+        compared.withColumn("strength", strength).where("strength > 0").groupBy("word").agg(best.alias("best"))
+        .select("word", "best.*")
+    )

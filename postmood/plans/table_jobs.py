@@ -15,7 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from postmood.functions.labels import scale_polarity
 from postmood.functions.text import clean_text, remove_stop_words, tokenize
 from postmood.functions.time import epoch_seconds, parse_timestamp
-from postmood.operators import drift, lookups, posts, quality, rankings, relations, scoring, sketches, summaries
+from postmood.operators import (
+    audience,
+    drift,
+    evidence,
+    influence,
+    lookups,
+    posts,
+    quality,
+    rankings,
+    relations,
+    scoring,
+    sketches,
+    summaries,
+    timelines,
+)
 from postmood.operators.classifier import polarity_classifier
 from postmood.plans import stored_tables
 from postmood.plans.lexicon_store import LexiconStore
@@ -26,7 +40,7 @@ from postmood.sources.posts import (
     WORD_PROBES_DDL,
     read_table,
 )
-from postmood.sources.storage import new_run_dir
+from postmood.sources.storage import new_run_dir, stored
 
 # The text the scoring command is shown with in the examples.
 EXAMPLE_TEXT = " Great great  the coffee bad! great"
@@ -321,3 +335,36 @@ def lexicon_after_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored_tables.store_tables(spark, posts_table(spark, tables_dir), before)
     stored_tables.erase_authors(spark, before, user_probes(spark, tables_dir), after)
     return stored_tables.stored_lexicon(spark, after)
+
+
+# Authors, accounts and words over time.
+
+
+def sessions_of_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timelines.author_sessions(posts_table(spark, tables_dir))
+
+
+def posts_around_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timelines.mood_around_mentions(raw_posts(spark, tables_dir))
+
+
+def accounts_by_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return influence.influential_accounts(raw_posts(spark, tables_dir))
+
+
+def change_points_of_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drift.mood_change_points(daily_lexicon(spark, tables_dir))
+
+
+def intervals_of_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evidence.lexicon_confidence(raw_posts(spark, tables_dir))
+
+
+def telling_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evidence.phrase_lexicon(raw_posts(spark, tables_dir))
+
+
+def monthly_audiences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store one summary per date, then answer every range of months from the summaries."""
+    daily = stored(audience.daily_audience(posts_table(spark, tables_dir)), "daily-audience")
+    return audience.audience_by_months(daily)

@@ -482,3 +482,90 @@ STORED_REPORTS_SQL = " UNION ALL ".join([
     _report("users_positive", "rank", '"user"', TOP_POSITIVE_USERS_SQL),
     _report("users_negative", "rank", '"user"', TOP_NEGATIVE_USERS_SQL),
 ])
+
+AUTHOR_SESSIONS_SQL = f"""WITH {_posts_cte()},
+own AS (SELECT "user", epoch_s AS t, sentiment FROM posts WHERE "user" IS NOT NULL AND epoch_s IS NOT NULL),
+gaps AS (
+  SELECT *, coalesce(t - lag(t) OVER (PARTITION BY "user" ORDER BY t) > 1800, false) AS opens FROM own
+),
+numbered AS (
+  SELECT *, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY "user" ORDER BY t) AS session FROM gaps
+),
+placed AS (
+  SELECT *, min(t) OVER s AS first, max(t) OVER s AS last FROM numbered WINDOW s AS (PARTITION BY "user", session)
+)
+SELECT "user", make_timestamp(first * 1000000) AS started, make_timestamp(last * 1000000) AS ended,
+       count(*) AS posts, sum(sentiment) / count(*) AS avg_sentiment,
+       sum(sentiment) FILTER (2 * t >= first + last) / count(*) FILTER (2 * t >= first + last)
+       - sum(sentiment) FILTER (2 * t < first + last) / nullif(count(*) FILTER (2 * t < first + last), 0) AS change
+FROM placed GROUP BY "user", first, last
+"""
+
+MOOD_AROUND_MENTIONS_SQL = f"""WITH {_posts_cte()},
+timed AS (SELECT * FROM posts WHERE epoch_s IS NOT NULL),
+own AS (
+  SELECT "user", epoch_s AS t, sum(sentiment) / count(*) AS mood
+  FROM timed WHERE "user" IS NOT NULL GROUP BY "user", epoch_s
+),
+mentions AS (
+  SELECT tweet_id, epoch_s AS t, sentiment,
+         unnest(list_distinct(regexp_extract_all(text, '(?:^|[^A-Za-z0-9_])@([A-Za-z0-9_]+)', 1))) AS name
+  FROM timed
+)
+SELECT m.tweet_id, m.name AS "user", make_timestamp(m.t * 1000000) AS mentioned_at, m.sentiment AS mention_sentiment,
+       make_timestamp(b.t * 1000000) AS before_at, b.mood AS before_sentiment,
+       make_timestamp(a.t * 1000000) AS after_at, a.mood AS after_sentiment
+FROM mentions m
+ASOF LEFT JOIN own b ON m.name = b."user" AND m.t > b.t
+ASOF LEFT JOIN own a ON m.name = a."user" AND m.t < a.t
+"""
+
+MOOD_CHANGE_POINTS_SQL = f"""WITH days AS ({DAILY_LEXICON_SQL}),
+sums AS (
+  SELECT word, date, sum(count) OVER w AS n, sum(coalesce(total_sentiment, 0)) OVER w AS s,
+         sum(count) OVER b AS n1, sum(coalesce(total_sentiment, 0)) OVER b AS s1
+  FROM days
+  WINDOW w AS (PARTITION BY word),
+         b AS (PARTITION BY word ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+splits AS (
+  SELECT word, date, CAST(n1 AS BIGINT) AS before_count, s1 / n1 AS before_avg,
+         CAST(n - n1 AS BIGINT) AS after_count, (s - s1) / (n - n1) AS after_avg
+  FROM sums WHERE n >= 20 AND n1 IS NOT NULL
+),
+rated AS (
+  SELECT *, round(CAST(before_count AS DOUBLE) * after_count / (before_count + after_count)
+                  * (after_avg - before_avg) ** 2, 9) AS strength
+  FROM splits
+)
+SELECT * FROM rated WHERE strength > 0
+QUALIFY row_number() OVER (PARTITION BY word ORDER BY strength DESC, date) = 1
+"""
+
+LEXICON_CONFIDENCE_SQL = f"""WITH labelled AS (SELECT DISTINCT * FROM tweets WHERE polarity IN (0, 2, 4)),
+{_posts_cte('labelled')},
+words AS (SELECT unnest(list_distinct(tokens)) AS word, sentiment FROM posts),
+means AS (SELECT word, count(*) AS n, avg(sentiment) AS m FROM words GROUP BY word),
+halves AS (SELECT *, 1.96 * sqrt((1 - m * m) / n + 1.96 * 1.96 / (n * n)) AS h, 1 + 1.96 * 1.96 / n AS w FROM means)
+SELECT word, n AS posts, m AS avg_sentiment, (m - h) / w AS lower, (m + h) / w AS upper FROM halves
+"""
+
+PHRASE_LEXICON_SQL = f"""WITH texts AS (
+  SELECT CAST(polarity AS DOUBLE) / 2 - 1 AS sentiment,
+         list_filter({_tokenize(_clean('text'))}, lambda t: t <> '') AS words
+  FROM tweets WHERE polarity IN (0, 2, 4)
+),
+means AS (SELECT word, avg(sentiment) AS mean FROM (SELECT unnest(words) AS word, sentiment FROM texts) GROUP BY word),
+phrases AS (
+  SELECT words[i] AS a, words[i + 1] AS b, count(*) AS n, avg(sentiment) AS mean
+  FROM (SELECT words, sentiment, unnest(range(1, len(words))) AS i FROM texts) GROUP BY a, b HAVING count(*) >= 2
+),
+compared AS (
+  SELECT a || ' ' || b AS phrase, n, p.mean, least(x.mean, y.mean) AS low, greatest(x.mean, y.mean) AS high
+  FROM phrases p JOIN means x ON x.word = a JOIN means y ON y.word = b
+)
+SELECT phrase, n AS count, mean AS avg_sentiment, low, high,
+       CASE WHEN mean < low THEN (mean - low) / sqrt((1 - low * low) / n)
+            WHEN mean > high THEN (mean - high) / sqrt((1 - high * high) / n) ELSE 0 END AS evidence
+FROM compared
+"""

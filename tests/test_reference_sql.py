@@ -61,6 +61,11 @@ PAIRS = {
     "polarity_counts": (jobs.polarity_counts, sql.POLARITY_COUNTS_SQL),
     "zone_profile": (jobs.zone_profile, sql.ZONE_PROFILE_SQL),
     "repeated_ids": (jobs.repeated_ids, sql.REPEATED_IDS_SQL),
+    "sessions_of_authors": (jobs.sessions_of_authors, sql.AUTHOR_SESSIONS_SQL),
+    "posts_around_mentions": (jobs.posts_around_mentions, sql.MOOD_AROUND_MENTIONS_SQL),
+    "change_points_of_words": (jobs.change_points_of_words, sql.MOOD_CHANGE_POINTS_SQL),
+    "intervals_of_words": (jobs.intervals_of_words, sql.LEXICON_CONFIDENCE_SQL),
+    "telling_phrases": (jobs.telling_phrases, sql.PHRASE_LEXICON_SQL),
     "quarantined_rows": (jobs.quarantined_rows, sql.QUARANTINED_ROWS_SQL),
 }
 
