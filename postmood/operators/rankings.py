@@ -9,19 +9,23 @@ numbered afterwards over at most ``k`` rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmood.sources.posts import require_columns
+from postmood.sources.storage import stored
 
 DEFAULT_MIN_SAMPLES = 2
 DEFAULT_LIMIT = 20
 # Spark keeps the best k rows of every task in a buffer sized by k. Up to this
-# k that is the quickest way; longer lists are sorted instead.
+# k that is the quickest way; longer lists are sorted by all tasks instead.
 LONGEST_TOP_K = 100_000
-# The most rows that a limit can name; more than that is no limit.
-LARGEST_LIMIT = 2**31 - 1
+# Ranks are of type INT.
+LARGEST_RANK = 2**31 - 1
+# monotonically_increasing_id() numbers the rows of each task from a multiple of this.
+ROWS_PER_TASK = 1 << 33
 
 
 def _order(columns: Sequence[str], ascending: bool | Sequence[bool]) -> list[Column]:
@@ -46,16 +50,36 @@ def top_k(
     (end with a unique key) for the result to be deterministic.
     """
     order = _order(order_by, ascending)
-    best = df.orderBy(*order)
     if limit > LONGEST_TOP_K:
-        # A filter that Spark cannot look into keeps the sort from becoming a top-k.
-        best = best.where(F.monotonically_increasing_id() >= 0)
-    if limit <= LARGEST_LIMIT:
-        best = best.limit(max(limit, 0))
+        listed = numbered(df, order).where(F.col("rank") <= min(limit, LARGEST_RANK))
+        return listed.select(F.col("rank").cast("int"), *columns).orderBy("rank")
+    best = df.orderBy(*order).limit(max(limit, 0))
     ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     return ranked.select(F.col("rank").cast("int"), *columns).orderBy("rank")
 
 
+def numbered(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``df`` in the given order with a 1-based BIGINT ``rank``, however many rows it has.
+
+    Spark sorts into ranges, one per task. The sorted table is stored with the
+    place of every row in its range; the rows in earlier ranges are added to
+    it. So no task sees more than its range, and the driver only one count
+    per range.
+    """
+    ranges = stored(
+        df.orderBy(*order).select(
+            "*", F.spark_partition_id().alias("__range"), (F.monotonically_increasing_id() % ROWS_PER_TASK).alias("__place")
+        ),
+        "ranked",
+    )
+    counts = ranges.groupBy("__range").count().orderBy("__range").collect()
+    starts = [0, *accumulate(row["count"] for row in counts)]
+    offsets = [(row["__range"], start) for row, start in zip(counts, starts)]
+    first = df.sparkSession.createDataFrame(offsets, "__range int, __start bigint")
+    ranked = ranges.join(F.broadcast(first), "__range")
+    return ranked.withColumn("rank", F.col("__start") + F.col("__place") + 1).drop("__range", "__place", "__start")
+
+
 def words_by_sentiment(
     lexicon: DataFrame,
     positive: bool = True,

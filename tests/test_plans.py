@@ -24,6 +24,7 @@ from postmood.operators import (
     word_sentiments,
     words_by_sentiment,
 )
+from postmood.operators import rankings
 from postmood.operators.rankings import top_words_per_hour
 from postmood.plans import table_jobs
 from postmood.sources.posts import RAW_POSTS_DDL, read_table
@@ -144,3 +145,21 @@ def test_token_pipeline_stays_in_code_generation(wide_raw):
     assert "lambdafunction" not in physical
     token_lines = [line for line in physical.splitlines() if "Project" in line and "UDF(" in line]
     assert token_lines and all("*(" in line for line in token_lines)
+
+
+def test_long_rankings_are_sorted_and_numbered_in_parallel(spark, monkeypatch):
+    labels = ["-1.0D", "0.0D", "0.5D", "NULL"]
+    lexicon = spark.range(0, 5_000, numPartitions=7).selectExpr(
+        "concat('w', id % 3000, '-', id) AS word", "id % 9 AS count", "1.0D AS total_sentiment",
+        f"element_at(array({', '.join(labels)}), int(id % 4) + 1) AS avg_sentiment",
+    )
+    for positive in (True, False):
+        expected = words_by_sentiment(lexicon, positive, 2, 4_000).collect()
+        everything = words_by_sentiment(lexicon, positive, 2, 99_999).collect()
+        with monkeypatch.context() as patched:
+            patched.setattr(rankings, "LONGEST_TOP_K", 10)
+            ranked = words_by_sentiment(lexicon, positive, 2, 4_000)
+            assert ranked.collect() == expected
+            assert "SinglePartition" not in plan_of(ranked)
+            assert words_by_sentiment(lexicon, positive, 2, 10**12).collect() == everything
+            assert words_by_sentiment(lexicon.where("false"), positive, 2, 50).count() == 0
