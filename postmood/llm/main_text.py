@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 FEATURES = (
     "place", "words", "link_share", "words_before", "link_share_before", "words_after", "link_share_after",
 )
-# Where a block stands, from the least to the most likely place of main text. A
-# marked block is in an element named like a menu, an advert or another extra;
-# outside means that the page has an article and the block is not in it.
-MARKED_OUTSIDE, OUTSIDE, MARKED, UNMARKED, ARTICLE = PLACES = range(5)
+# Where a block stands, from the least to the most likely place of main text. An
+# extra is a menu, an aside, a form or the like; a named block is in an element
+# with a class that says so, and a hinted one in an element whose class or id
+# merely holds such a word. Outside means that the page has an article and the
+# block is not in it.
+EXTRA, HINTED_OUTSIDE, OUTSIDE, NAMED, HINTED, UNMARKED, ARTICLE = PLACES = range(7)
 NOWHERE = len(PLACES)
 
 # Blocks of news, blog, shop and forum pages: words and share of links of the
@@ -43,30 +45,41 @@ LABELLED_BLOCKS = [
     (18, 0.9, 20, 0.9, 15, 0.9, NOWHERE),
     (30, 0.8, 10, 1.0, 25, 0.7, NOWHERE),
     (60, 0.7, 6, 1.0, 50, 0.8, NOWHERE),
-    (2, 1.0, 2, 1.0, 60, 0.0, ARTICLE),
+    # Linked sentences and list items between blocks of text.
     (4, 1.0, 60, 0.0, 70, 0.0, ARTICLE),
+    (2, 1.0, 18, 0.0, 20, 0.0, ARTICLE),
+    (6, 1.0, 18, 0.0, 18, 0.0, ARTICLE),
+    (9, 1.0, 12, 0.0, 3, 0.0, ARTICLE),
+    (14, 1.0, 25, 0.0, 40, 0.0, ARTICLE),
+    (3, 1.0, 5, 0.0, 4, 0.0, ARTICLE),
+    (3, 1.0, 2, 0.0, 3, 0.0, ARTICLE),
+    (2, 1.0, 3, 0.0, 2, 0.0, ARTICLE),
+    (6, 1.0, 4, 0.0, 5, 0.0, ARTICLE),
     (4, 0.0, 2, 1.0, 1, 1.0, ARTICLE),
-    (5, 0.0, 3, 0.0, 0, 0.0, ARTICLE),
+    (5, 0.0, 3, 0.0, 0, 0.0, UNMARKED),
+    (3, 0.0, 2, 0.0, 0, 0.0, UNMARKED),
+    (9, 0.0, 6, 0.0, 0, 0.0, UNMARKED),
+    (3, 0.0, 0, 0.0, 4, 0.0, UNMARKED),
     (6, 0.5, 4, 1.0, 3, 0.5, ARTICLE),
     (8, 0.2, 60, 0.0, 0, 0.0, ARTICLE),
     (7, 0.0, 2, 1.0, 60, 0.0, UNMARKED),
     (4, 0.0, 80, 0.0, 90, 0.1, UNMARKED),
     (2, 0.0, 55, 0.0, 48, 0.0, UNMARKED),
-    (16, 0.0, 9, 0.0, 22, 0.0, MARKED),
-    (20, 0.0, 3, 1.0, 2, 1.0, MARKED),
-    (15, 0.0, 2, 1.0, 18, 0.0, MARKED),
-    (15, 0.0, 2, 0.0, 0, 0.0, MARKED),
-    (17, 0.0, 20, 0.0, 0, 0.0, MARKED),
-    (8, 0.0, 45, 0.0, 70, 0.0, MARKED),
-    (25, 0.1, 30, 0.0, 4, 0.0, MARKED),
-    (40, 0.0, 1, 1.0, 35, 0.0, MARKED),
-    (70, 0.2, 50, 0.0, 6, 1.0, MARKED),
+    (16, 0.0, 9, 0.0, 22, 0.0, HINTED),
+    (20, 0.0, 3, 1.0, 2, 1.0, HINTED),
+    (15, 0.0, 2, 1.0, 18, 0.0, HINTED),
+    (15, 0.0, 2, 0.0, 0, 0.0, HINTED),
+    (17, 0.0, 20, 0.0, 0, 0.0, HINTED),
+    (8, 0.0, 45, 0.0, 70, 0.0, HINTED),
+    (25, 0.1, 30, 0.0, 4, 0.0, HINTED),
+    (40, 0.0, 1, 1.0, 35, 0.0, HINTED),
+    (70, 0.2, 50, 0.0, 6, 1.0, NAMED),
     (120, 0.0, 0, 0.0, 0, 0.0, OUTSIDE),
-    (55, 0.3, 40, 0.1, 60, 0.2, MARKED),
+    (55, 0.3, 40, 0.1, 60, 0.2, HINTED),
     (90, 0.0, 80, 0.0, 70, 0.0, OUTSIDE),
     (110, 0.1, 95, 0.0, 120, 0.1, OUTSIDE),
-    (200, 0.0, 150, 0.0, 180, 0.0, MARKED_OUTSIDE),
-    (260, 0.1, 220, 0.0, 190, 0.0, MARKED_OUTSIDE),
+    (200, 0.0, 150, 0.0, 180, 0.0, HINTED_OUTSIDE),
+    (260, 0.1, 220, 0.0, 190, 0.0, HINTED_OUTSIDE),
 ]
 
 _ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*+"""
@@ -94,55 +107,97 @@ _EXTRA_NAMES = re.compile(
     r"|responses|search|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|widget)(?![a-z])",
     re.IGNORECASE,
 )
+# Words that go with an extra's name without changing its meaning, and words
+# that name a section's subject as often as an extra.
+_BOX_NAMES = frozenset("area bar block body box container content inner item list section text unit wrapper".split())
+_SUBJECTS = frozenset("alert discussion disclaimer login promotion reply replies responses search social".split())
 _ARTICLE_NAMES = re.compile(
     r"(?<![a-z])(?:article|main|content|entry|post|story)(?![a-z])", re.IGNORECASE
 )
 
 
+class Marks(NamedTuple):
+    """How many forms and elements with extra-like names are around an element."""
+
+    forms: int = 0
+    named: int = 0
+    hinted: int = 0
+
+
 class Surroundings(NamedTuple):
     """What is known of an element from its own name and those around it."""
 
     # In a menu, an aside, a footer or the like.
     extra: bool = False
-    # How many forms and elements named like extras are around it.
-    marks: int = 0
-    # The number of marks around the article that it is in, if it is in one.
-    article: int | None = None
+    marks: Marks = Marks()
+    # The marks around the article that it is in, if it is in one.
+    article: Marks | None = None
+    heading: bool = False
+
+
+def names_an_extra(names: str) -> bool:
+    """Whether some class or id says nothing but what kind of extra its element is."""
+    return any(
+        any(_EXTRA_NAMES.fullmatch(part) for part in parts)
+        and all(_EXTRA_NAMES.fullmatch(part) or part.lower() in _BOX_NAMES for part in parts)
+        and not any(part.lower() in _SUBJECTS for part in parts)
+        for parts in (re.split("[-_]+", name) for name in names.replace('"', " ").replace("'", " ").split())
+    )
 
 
 def surroundings(name: str, attributes: str, outer: Surroundings) -> Surroundings:
     """The surroundings of what stands in an element, given those of the element itself.
 
     Classes and ids of articles and headings often name their subject, so they
-    tell nothing, and marks around a heading inside an article do not count for it.
+    tell nothing, and hints around a heading inside an article do not count for it.
     """
     if name in _EXTRA_ELEMENTS or (name == "header" and outer.article is None):
         return outer._replace(extra=True)
     if name in ("article", "main"):
         return outer if outer.extra or outer.article is not None else outer._replace(article=outer.marks)
+    marks = outer.marks
     if name in _HEADINGS:
-        return outer._replace(marks=outer.article or 0)
+        hinted = outer.article.hinted if outer.article else 0
+        return outer._replace(marks=marks._replace(hinted=hinted), heading=True)
     if name in ("html", "body"):
         return outer
+    if name == "form":
+        return outer._replace(marks=marks._replace(forms=marks.forms + 1))
     named = " ".join(_NAMES.findall(attributes)) if attributes else ""
-    if name == "form" or (named and _EXTRA_NAMES.search(named)):
-        return outer._replace(marks=outer.marks + 1)
+    if named and _EXTRA_NAMES.search(named):
+        if names_an_extra(named):
+            return outer._replace(marks=marks._replace(named=marks.named + 1))
+        return outer._replace(marks=marks._replace(hinted=marks.hinted + 1))
     if named and not outer.extra and outer.article is None and _ARTICLE_NAMES.search(named):
-        return outer._replace(article=outer.marks)
+        return outer._replace(article=marks)
     return outer
 
 
-def block_place(block: Surroundings, shared: int | None) -> int:
-    """The place of a block on a page whose least marked article has ``shared`` marks around it.
+def block_places(blocks: list[Surroundings]) -> list[int]:
+    """The place of every block of a page.
 
-    Those marks do not count, as they come from a wrapper of the whole page.
+    Marks that all articles share, or all blocks of a page without one, come
+    from a wrapper of the whole page and do not count. A class alone does not
+    make an extra: long text under it can still be the article's, unless it
+    comes after the last plain block, where comments and notices stand.
     """
-    if block.article is None:
-        marked = block.extra or block.marks > (shared or 0)
-        if shared is None:
-            return MARKED if marked else UNMARKED
-        return MARKED_OUTSIDE if marked else OUTSIDE
-    return MARKED if block.extra or block.marks > shared else ARTICLE
+    articles = [block.article for block in blocks if block.article is not None]
+    inside = articles or [block.marks for block in blocks if not block.extra] or [Marks()]
+    shared = Marks(*(min(counts) for counts in zip(*inside, strict=True)))
+
+    def place(block: Surroundings) -> int:
+        if block.extra or block.marks.forms > shared.forms:
+            return EXTRA
+        outside = bool(articles) and block.article is None
+        if block.marks.named > shared.named:
+            return EXTRA if outside else NAMED
+        if block.marks.hinted > shared.hinted:
+            return HINTED_OUTSIDE if outside else HINTED
+        return OUTSIDE if outside else ARTICLE if articles else UNMARKED
+
+    places = [place(block) for block in blocks]
+    last = max((i for i, found in enumerate(places) if found >= HINTED), default=len(places))
+    return [EXTRA if found == NAMED and i > last else found for i, found in enumerate(places)]
 
 
 def text_blocks(page: str | None) -> list[tuple[str, Surroundings, int, int]]:
@@ -160,7 +215,9 @@ def text_blocks(page: str | None) -> list[tuple[str, Surroundings, int, int]]:
             words = html.unescape("".join(pieces)).split()
             if words:
                 here = place if paragraph is None else paragraph
-                blocks.append((" ".join(words), here, len(words), sum(len(x.split()) for x in links)))
+                # A linked heading is a title, not a menu.
+                linked = 0 if here.heading else sum(len(x.split()) for x in links)
+                blocks.append((" ".join(words), here, len(words), linked))
             pieces.clear()
             links.clear()
 
@@ -202,18 +259,17 @@ def text_blocks(page: str | None) -> list[tuple[str, Surroundings, int, int]]:
 def block_rows(page: str | None) -> list[tuple]:
     """Per block its text and ``FEATURES``; one empty block for a page without text."""
     blocks = text_blocks(page) or [("", Surroundings(), 0, 0)]
-    shared = min((around.article for _, around, _, _ in blocks if around.article is not None), default=None)
+    places = block_places([around for _, around, _, _ in blocks])
     figures = [(0, 0.0), *((words, links / max(words, 1)) for _, _, words, links in blocks), (0, 0.0)]
     return [
-        (text, block_place(around, shared), *figures[i + 1], *figures[i], *figures[i + 2])
-        for i, (text, around, _, _) in enumerate(blocks)
+        (text, places[i], *figures[i + 1], *figures[i], *figures[i + 2]) for i, (text, *_) in enumerate(blocks)
     ]
 
 
 def fit_block_tree(spark: SparkSession) -> PipelineModel:
     """The decision tree, fitted on ``LABELLED_BLOCKS`` in every place."""
     rows = [
-        (float(place), *map(float, figures), float(place >= least))
+        (float(place), *map(float, figures), float(place >= least and place != EXTRA))
         for *figures, least in LABELLED_BLOCKS
         for place in PLACES
     ]

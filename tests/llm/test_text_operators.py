@@ -52,6 +52,36 @@ def test_names_of_elements_alone_do_not_decide(spark):
     assert found == dict(enumerate(pages.values()))
 
 
+def test_extras_inside_and_after_an_article(spark):
+    body = "A long paragraph of plain words that goes on for quite a while and says something of note."
+    extra = "Made-up words of a reader or an advertiser that go on for some twenty-five words, as they often do, and are still no part of it at all."
+    last = "And this is the end."
+    thread = f'<div class="comment">{extra * 6}</div>' * 3
+    pages = {
+        f"<article><p>{body}</p><{element}>{extra}</{close}><p>{last}</p></article>": f"{body} {last}"
+        for element, close in [
+            ("aside", "aside"), ("footer", "footer"), ("form", "form"), ('div class="comments"', "div"),
+            ('div class="advert"', "div"), ('div class="cookie notice"', "div"), ('section id="comments-area"', "section"),
+        ]
+    }
+    pages |= {
+        f"<article><p>{body}</p></article><section class='comments'>{thread}</section>": body,
+        f"<article><p>{body}</p><p>{last}</p><section class='comments'>{thread}</section></article>": f"{body} {last}",
+        f"<div><p>{body}</p><p>{body}</p></div><div id='comments'>{thread}</div>": f"{body} {body}",
+        # Linked headings, sentences and list items belong to the text.
+        f'<article><h2><a href="/a">Linked title</a></h2><p>{body}</p></article>': f"Linked title {body}",
+        f'<article><p>{body}</p><p><a href="/a">Read all about it here.</a></p><p>{body}</p></article>': f"{body} Read all about it here. {body}",
+        f'<article><p>{body}</p><ul><li>One plain item</li><li><a href="/a">One linked item</a></li><li>And a last one</li></ul></article>': f"{body} One plain item One linked item And a last one",
+        "<body><h1>A title</h1><p>One short paragraph.</p></body>": "A title One short paragraph.",
+        # A class alone takes no long text away, nor does a wrapper of the whole page.
+        f'<article><div class="notice"><p>{body * 5}</p></div></article>': body * 5,
+        f'<form><div class="menu-wrapper"><p>{body}</p><p>{last}</p></div></form>': f"{body} {last}",
+    }
+    table = spark.createDataFrame(list(enumerate(pages)), "page_id int, html string").selectExpr("*", "'u' AS url")
+    found = {r.page_id: r.text for r in main_text.extract_main_text(table).collect()}
+    assert found == dict(enumerate(pages.values()))
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return bpe.read_ranks(bpe.default_rank_file())
