@@ -12,9 +12,10 @@ from __future__ import annotations
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +24,9 @@ from postmood.llm.scratch import stored
 # Labelled texts that the model is fitted on at most.
 MAX_TRAINING_ROWS = 20_000
 # A word needs so many of them, and this share of them above the lowest grade,
-# to get a weight; the most frequent such words are used.
+# to get a weight.
 MIN_TEXTS = 5
 TELLING_SHARE = 0.5
-MAX_WORDS = 10_000
 PENALTY = 1e-4
 # A text with so many different words that only toxic texts use is severe.
 SEVERE_WORDS = 3
@@ -34,11 +34,15 @@ TOXIC_SHARE = 0.9
 
 
 class SeverityModel(NamedTuple):
-    """Words with a weight, their weights, and an offset per threshold."""
+    """What weighs the words of a text, and an offset per threshold to add to their weight.
+
+    ``features`` turns a column ``words`` into a vector and ``weigher`` that
+    into a margin; both are NULL when no word has a weight.
+    """
 
-    words: list[str]
-    weights: list[float]
     offsets: list[float]
+    features: PipelineModel | None = None
+    weigher: LogisticRegressionModel | None = None
 
 
 def all_words(text: Column) -> Column:
@@ -90,37 +94,36 @@ def fit_severity(graded: DataFrame, min_texts: int = MIN_TEXTS, penalty: float =
     top = graded.agg(F.max("grade"), F.min("grade")).first()
     highest, lowest = top[0] or 0, top[1] or 0
     if highest == lowest:
-        return SeverityModel([], [], [30.0] * highest)
+        return SeverityModel([30.0] * highest)
     telling = (
         graded.select((F.col("grade") > lowest).cast("int").alias("above"), F.explode("words").alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("texts"), F.avg("above").alias("share"))
         .where((F.col("texts") >= min_texts) & (F.col("share") >= TELLING_SHARE) & (F.col("word") != ""))
-        .orderBy(F.desc("texts"), "word")
-        .limit(MAX_WORDS)
+        .orderBy("word")
     )
+    # Words of the training sample only, so their number does not grow with the corpus.
     vocabulary = [row.word for row in telling.collect()]
     if not vocabulary:
-        return SeverityModel([], [], [-30.0] * highest)
+        return SeverityModel([-30.0] * highest)
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").setBinary(True)
+    # The size is given, as it cannot be taken from the first row of an empty table.
+    sized = VectorSizeHint(inputCol="thresholds", size=highest)
+    features = PipelineModel(
+        [counter, sized, VectorAssembler(inputCols=["counts", "thresholds"], outputCol="features")]
+    )
     thresholds = F.explode(F.sequence(F.lit(0), F.lit(highest - 1))).alias("threshold")
     is_threshold = [(F.col("threshold") == j).cast("double") for j in range(1, highest)]
-    stacked = (
-        counter.transform(graded)
-        .select("counts", "grade", thresholds)
-        .select(
-            "counts",
-            array_to_vector(F.array(F.lit(0.0), *is_threshold)).alias("thresholds"),
-            (F.col("grade") > F.col("threshold")).cast("double").alias("label"),
-        )
+    stacked = graded.select("words", "grade", thresholds).select(
+        "words",
+        array_to_vector(F.array(F.lit(0.0), *is_threshold)).alias("thresholds"),
+        (F.col("grade") > F.col("threshold")).cast("double").alias("label"),
     )
-    assembled = VectorAssembler(inputCols=["counts", "thresholds"], outputCol="features").transform(stacked)
-    fitted = LogisticRegression(
-        regParam=penalty, standardization=False, maxIter=50
-    ).fit(assembled.select("features", "label"))
-    weights = fitted.coefficients.toArray().tolist()
-    size = len(vocabulary)
-    return SeverityModel(vocabulary, weights[:size], [fitted.intercept + w for w in weights[size:]])
+    weigher = LogisticRegression(regParam=penalty, standardization=False, maxIter=50).fit(
+        features.transform(stacked).select("features", "label")
+    )
+    # A text at the first threshold has the intercept in its margin already.
+    return SeverityModel(weigher.coefficients.toArray().tolist()[len(vocabulary) :], features, weigher)
 
 
 def with_severity(docs: DataFrame, model: SeverityModel, text: str = "text", column: str = "severity") -> DataFrame:
@@ -130,13 +133,18 @@ def with_severity(docs: DataFrame, model: SeverityModel, text: str = "text", col
     grade above 0 is likelier than not. NULL and empty texts hold no words and
     get the offsets' low severity.
     """
-    known = F.array(*map(F.lit, model.words)) if model.words else F.array().cast("array<string>")
-    weights = F.map_from_arrays(known, F.array(*map(F.lit, model.weights)).cast("array<double>"))
-    found = F.array_intersect(all_words(F.col(text)), known)
-    total = F.aggregate(found, F.lit(0.0), lambda sum_, word: sum_ + weights[word])
-    above = [1 / (1 + F.exp(-(F.col("_total") + offset))) for offset in model.offsets] or [F.lit(0.0)]
+    others = [c for c in docs.columns if c != column]
+    # The columns of ``docs`` are kept in a struct, so no name can clash with those added here.
+    rows = docs.select(F.struct("*").alias("row"), all_words(F.col(text)).alias("words"))
+    if model.weigher is None:
+        weighed = rows.withColumn("weight", F.lit(0.0))
+    else:
+        at_first = array_to_vector(F.array_repeat(F.lit(0.0), len(model.offsets)))
+        weighed = model.weigher.transform(model.features.transform(rows.withColumn("thresholds", at_first))).withColumn(
+            "weight", vector_to_array("rawPrediction")[1]
+        )
+    above = [1 / (1 + F.exp(-(F.col("weight") + offset))) for offset in model.offsets] or [F.lit(0.0)]
     severity = F.struct(
         reduce(Column.__add__, above).alias("expected"), (above[0] > 0.5).alias("is_toxic")
     )
-    others = [c for c in docs.columns if c != column]
-    return docs.select(*others, total.alias("_total")).select(*others, severity.alias(column))
+    return weighed.select(*[F.col("row")[c].alias(c) for c in others], severity.alias(column))

@@ -31,6 +31,20 @@ def test_severity_on_held_out_texts(docs, prose, spark):
     empty = toxicity.with_severity(docs([(1, None), (2, "")]), model).collect()
     assert [r.severity.is_toxic for r in empty] == [False, False]
     assert toxicity.with_severity(table.limit(0), model).count() == 0
+    clashing = table.selectExpr("*", "1 AS _total", "2 AS weight", "3 AS features", "4 AS rawPrediction", "5 AS row")
+    kept = toxicity.with_severity(clashing, model)
+    assert kept.columns == [*clashing.columns, "severity"]
+    assert kept.drop("severity").exceptAll(clashing).isEmpty()
+
+
+def test_every_telling_word_has_a_weight(docs, spark):
+    # 12,000 made-up words, each in five toxic texts and nowhere else.
+    toxic = [(i, " ".join("bad" + "".join(chr(97 + int(d)) for d in str(w)) for w in range(i % 20, 12_000, 20))) for i in range(100)]
+    table = docs(toxic + [(i, "kind words") for i in range(100, 200)])
+    labels = spark.range(200).selectExpr("id AS doc_id", "int(id < 100) AS toxic")
+    model = toxicity.fit_severity(toxicity.with_grades(toxicity.training_sample(table, labels)))
+    assert len(model.features.stages[0].vocabulary) == 12_000
+    assert toxicity.with_severity(table, model).where("severity.is_toxic != (doc_id < 100)").count() == 0
 
 
 def test_severity_with_one_grade_or_no_labels(docs, spark):
