@@ -188,10 +188,15 @@ def with_benchmark_matches(
     return docs.withColumn(column, F.concat(*parts) if len(parts) > 1 else parts[0])
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", **options) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", **options
+) -> DataFrame:
     """One row per document and benchmark item found in it, with errors and place."""
-    found = with_benchmark_matches(docs.select(key, "text"), benchmark, **options)
-    return found.select(key, F.inline("matches"))
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    found = with_benchmark_matches(texts, benchmark, **options)
+    # Spark would run the search again in a filter below a plain inline().
+    matches = found.select("key", F.inline_outer("matches")).where("n_errors IS NOT NULL")
+    return matches.withColumnRenamed("key", key)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -37,6 +37,9 @@ PARITY_WORDS = PARITY_BITS // 64
 # Sets over this size also have a wider sketch, since theirs differ in more
 # shingles than the short one has bits to tell apart. It grows with the set.
 LARGE_SET = 800
+# How many of its smallest signatures are kept with a set, to see whether a
+# pair has already met under a smaller one.
+LOWEST = 5
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
@@ -280,7 +283,14 @@ def pairs_across_groups(members: DataFrame, texts: DataFrame, groups: DataFrame,
     )
     sketches = texts.select("set", "n", "wide", *[F.col("parity")[i].alias(f"p{i}") for i in range(PARITY_WORDS)])
     # With the rows of a set side by side, its repeated sketches compress well.
-    open_rows = grouped.join(mixed.select("signature"), "signature").repartition("set")
+    own = Window.partitionBy("set")
+    open_rows = (
+        grouped.join(mixed.select("signature"), "signature")
+        .repartition("set")
+        .withColumn("place", F.row_number().over(own.orderBy("signature")))
+        .withColumn("lowest", F.collect_list(F.when(F.col("place") <= LOWEST, F.col("signature"))).over(own))
+        .drop("place")
+    )
     sides = stored(open_rows.join(sketches, "set").sortWithinPartitions("set"), "open-signatures")
     a, b = sides.alias("a"), sides.alias("b")
     differing = reduce(
@@ -298,9 +308,12 @@ def pairs_across_groups(members: DataFrame, texts: DataFrame, groups: DataFrame,
         F.lit(0),
         lambda n, x: n + x,
     )
+    # A pair often shares many signatures, and its first shared one is enough.
+    first_shared = F.array_min(F.array_intersect("a.lowest", "b.lowest"))
     may_link = (
         (F.abs(F.col("a.n") - F.col("b.n")) <= limit)
         & (differing <= limit)
+        & F.coalesce(first_shared >= F.col("a.signature"), F.lit(True))
         & F.coalesce(differing_widely <= limit, F.lit(True))
     )
     return (

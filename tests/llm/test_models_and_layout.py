@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postmood.llm import nearest, sharding, site_quality, toxicity
+from postmood.llm import decontamination, nearest, sharding, site_quality, toxicity
 
 
 def test_severity_on_held_out_texts(docs, prose, spark):
@@ -114,6 +114,21 @@ def test_shards_fit_their_limit(docs, prose, limit):
     assert sharding.assign_shards(docs([]), max_bytes=limit).count() == 0
 
 
+def test_shards_and_matches_keep_clashing_columns(docs, prose, spark):
+    text, _ = prose
+    names = ["_hash", "_cell", "_depth", "_fits", "_n_rows", "row", "cell_bytes"]
+    table = docs([(i, text(30)) for i in range(50)]).selectExpr("*", *[f"doc_id AS {name}" for name in names])
+    shards = sharding.assign_shards(table, max_bytes=500)
+    assert shards.columns == [*table.columns, "n_bytes", "shard"]
+    assert shards.drop("n_bytes", "shard").exceptAll(table).isEmpty() and shards.count() == 50
+    items = table.where("doc_id = 7").selectExpr("doc_id AS item_id", "text")
+    renamed = table.withColumnRenamed("text", "body").withColumn("text", F.lit("none"))
+    found = decontamination.find_contamination(renamed, items, text="body")
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(7, 7)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_written_shards_hold_every_row_with_its_columns(docs, prose, spark, scratch):
     text, _ = prose
     table = docs([(i % 7, text(20)) for i in range(60)])
