@@ -25,14 +25,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents that are near copies of each other keep the one with the smallest id.
 
-    Ids may be missing or repeated, so rows are told apart by a key of their
-    own. It is stored, since a second reading could number them differently.
+    Ids may be missing or repeated, so rows are told apart by a hash of id and
+    text. Rows equal in both are copies too, and any one of them stays. Texts
+    without words are copies of nothing.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_duplicates.group_near_duplicates(rows, key="_row").select("_row", "component_id")
-    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row"))
-    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first"))
-    return rows.join(kept.select("first._row"), "_row", "left_semi").select(*docs.columns)
+    row = F.xxhash64("doc_id", "text")
+    rows = docs.select(row.alias("row"), "doc_id", "text")
+    groups = near_duplicates.group_near_duplicates(rows, key="row").distinct()
+    ids = rows.groupBy("row").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    copies = F.when(F.col("n_shingles") > 0, F.col("copies")).otherwise(1).alias("copies")
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row", copies)).alias("first")
+    kept = stored(groups.join(ids, "row").groupBy("component_id").agg(first).select("first.row", "first.copies"), "kept-rows")
+    # The columns are kept in a struct, so no name can clash with the hash.
+    whole = docs.select(row.alias("row"), F.struct("*").alias("document"))
+    once = whole.join(kept.where("copies = 1"), "row", "left_semi")
+    repeated = whole.join(kept.where("copies > 1"), "row", "left_semi").dropDuplicates(["row"])
+    return once.unionByName(repeated).select("document.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
