@@ -38,10 +38,11 @@ def assign_shards(
     runs, and a run and page number follow the bits. NULL texts count 0 bytes,
     NULL keys are a key like any other, and an empty table gives no rows.
     """
-    own = [f"`{c}`" for c in docs.columns if c not in ("n_bytes", "shard")]
-    # The columns are kept in a struct, so no name can clash with those added here.
+    # The columns are numbered for the while, so no name can clash with those added here.
+    names = {f"column{i}": c for i, c in enumerate(docs.columns) if c not in ("n_bytes", "shard")}
+    own = [F.col(number).alias(c) for number, c in names.items()]
     rows = docs.select(
-        F.struct(*own).alias("row"),
+        *[F.col(f"`{c}`").alias(number) for number, c in names.items()],
         F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint").alias("n_bytes"),
         F.xxhash64(*keys).alias("_hash"),
     )
@@ -53,7 +54,7 @@ def assign_shards(
     placed = rows.join(directory, "_cell")
     prefix = F.lpad(F.conv(F.col("_cell").cast("string"), 10, 2), bits, "0")
     name = F.concat(F.lit("b"), F.substring(prefix, F.lit(1), F.col("_depth")))
-    by_bits = placed.where("_fits").select("row.*", "n_bytes", name.alias("shard"))
+    by_bits = placed.where("_fits").select(*own, "n_bytes", name.alias("shard"))
 
     # Numbering restarts in every run, so no task orders a whole hot key.
     run = F.pmod(F.monotonically_increasing_id(), F.ceil(F.col("_n_rows") / ROWS_PER_RUN))
@@ -70,7 +71,7 @@ def assign_shards(
         .withColumn("_run", run)
         .withColumn("_is_large", F.col("n_bytes") > half)
         .withColumn("_page", page)
-        .select("row.*", "n_bytes", F.concat_ws("-", name, "_run", "_page").alias("shard"))
+        .select(*own, "n_bytes", F.concat_ws("-", name, "_run", "_page").alias("shard"))
     )
     return by_bits.unionByName(packed)
 
