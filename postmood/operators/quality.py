@@ -96,11 +96,6 @@ def quarantine_bad_rows(raw: DataFrame) -> DataFrame:
     return quarantine_reasons(raw).where(F.size("reasons") > 0)
 
 
-def passing_rows(raw: DataFrame) -> DataFrame:
-    """The raw rows that pass every quarantine check."""
-    return quarantine_reasons(raw).where(F.size("reasons") == 0).drop("reasons")
-
-
 def sample_tweets(
     raw: DataFrame, fraction: float = DEFAULT_SAMPLE_FRACTION, seed: int = DEFAULT_SAMPLE_SEED
 ) -> DataFrame:

@@ -166,3 +166,32 @@ def top_words_per_hour(
         .where(F.col("rank") <= limit)
         .select("hour", F.col("rank").cast("int"), "word", "count", "avg_sentiment")
     )
+
+
+def trending_words(daily_lexicon: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """What each date was about: the ``limit`` words used most beyond their usual share.
+
+    ``daily_lexicon`` is ``word_sentiment_by_date``; it is read three times,
+    so pass a stored one. ``excess`` is a word's count on the date minus the
+    count expected if it were used evenly, rounded to 9 decimals. Columns:
+    ``date, rank, word, count, excess, avg_sentiment``.
+    """
+    require_columns(daily_lexicon, ["date", "word", "count", "avg_sentiment"], "daily lexicon")
+    # One row per date and one row in all, so the broadcasts stay small.
+    dates = daily_lexicon.groupBy("date").agg(F.sum("count").alias("on_date"))
+    everything = dates.agg(F.sum("on_date").alias("in_all"))
+    words = daily_lexicon.groupBy("word").agg(F.sum("count").alias("of_word"))
+    # As doubles, since the product of two large counts is beyond a BIGINT.
+    expected = F.col("of_word").cast("double") * F.col("on_date") / F.col("in_all")
+    compared = (
+        daily_lexicon.join(words, "word")
+        .join(F.broadcast(dates), "date")
+        .join(F.broadcast(everything))
+        .withColumn("excess", F.round(F.col("count") - expected, 9))
+    )
+    best = Window.partitionBy("date").orderBy(F.desc("excess"), "word")
+    return (
+        compared.withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= limit)
+        .select("date", F.col("rank").cast("int"), "word", "count", "excess", "avg_sentiment")
+    )

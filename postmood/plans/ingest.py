@@ -1,7 +1,8 @@
 """Batch ingest: raw labelled posts in, posts table and quarantine report out.
 
 Every raw row is converted and written to the posts table, so that reports
-from it equal those from the raw rows. Rows failing a basic check (NULL id,
+from it equal those from the raw rows. The rows that pass all checks are a
+partition of their own, ``posts/passed=true``. Rows failing a basic check (NULL id,
 label outside 0/2/4, unparsable date, NULL author or text) are also written to
 a quarantine folder with the names of the checks they failed. Later jobs read
 the stored posts table instead of cleaning the raw text again, and can store
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmood.operators.posts import prepare_posts
-from postmood.operators.quality import quarantine_bad_rows
+from postmood.operators.quality import quarantine_bad_rows, quarantine_reasons
 from postmood.operators.summaries import word_sentiments
 from postmood.plans.lexicon_store import LexiconStore
 from postmood.sources.posts import read_raw_posts
@@ -33,7 +34,8 @@ def ingest_posts(
     """
     out = out_dir.rstrip("/")
     quarantine_bad_rows(raw).write.mode(mode).parquet(f"{out}/quarantine")
-    prepare_posts(raw).write.mode(mode).parquet(f"{out}/posts")
+    checked = quarantine_reasons(raw).withColumn("passed", F.size("reasons") == 0)
+    prepare_posts(checked, keep=["passed"]).write.mode(mode).partitionBy("passed").parquet(f"{out}/posts")
     stored = spark.read.parquet(f"{out}/quarantine")
     return stored.select(F.explode("reasons").alias("reason")).groupBy("reason").agg(
         F.count(F.lit(1)).alias("rows")

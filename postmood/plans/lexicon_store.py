@@ -61,12 +61,16 @@ class LexiconStore:
         """Whether the batch has already been merged."""
         return any(b == batch_id for b, _ in self.ledger())
 
-    def read(self) -> DataFrame:
-        """The lexicon as of the latest committed version."""
+    def snapshot(self) -> str:
+        """The folder of the latest committed version."""
         version = self.version()
         if version is None:
             raise ValueError(f"no lexicon has been stored at {self.path}")
-        return self.spark.read.parquet(self._snapshot_path(version)).select(*LEXICON_COLUMNS)
+        return self._snapshot_path(version)
+
+    def read(self) -> DataFrame:
+        """The lexicon as of the latest committed version."""
+        return self.spark.read.parquet(self.snapshot()).select(*LEXICON_COLUMNS)
 
     def _commit(self, lexicon: DataFrame, batch_id: str) -> DataFrame:
         current = self.version()

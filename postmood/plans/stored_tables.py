@@ -1,8 +1,9 @@
 """Posts and their lexicon stored together, the reports made from them, and erasure.
 
 A folder holds ``posts`` (every raw row, converted) and ``lexicon`` (a
-``LexiconStore`` built from those posts). Nothing here deletes files: erasure
-writes the remaining tables to a new folder, and the caller removes the old one.
+``LexiconStore`` built from those posts). ``erase_authors`` writes the remaining
+tables to a new folder, and the caller removes the old one. ``ErasableTables``
+makes its own folders and empties the old one itself.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from postmood.operators.rankings import users_by_sentiment, words_by_sentiment
 from postmood.operators.summaries import sentiment_by_hour, user_sentiments
 from postmood.plans.ingest import store_lexicon
 from postmood.plans.lexicon_store import LexiconStore
+from postmood.sources.storage import new_run_dir
 
 
 def stored_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +72,30 @@ def erase_authors(spark: SparkSession, folder: str, requests: DataFrame, new_fol
     """
     erased = requests.where("user IS NOT NULL").select("user").distinct()
     store_tables(spark, stored_posts(spark, folder).join(erased, "user", "left_anti"), new_folder)
+
+
+class ErasableTables:
+    """Stored posts and lexicon of which no copy outlives an erasure.
+
+    ``folder`` names the tables in force. It is a new folder under the
+    session's shared folder, and another one after each erasure.
+    """
+
+    def __init__(self, spark: SparkSession, posts: DataFrame):
+        self.spark = spark
+        self.folder = new_run_dir(spark, "posts")
+        store_tables(spark, posts, self.folder)
+
+    def erase(self, requests: DataFrame) -> None:
+        """Remove the posts of the authors in ``requests.user``, and their words from the lexicon.
+
+        The remaining tables are written first and then take over. Only after
+        that are the old ones, which this object wrote, overwritten with empty
+        tables, so a stopped erasure loses nothing and can be repeated.
+        """
+        before, after = self.folder, new_run_dir(self.spark, "posts")
+        erase_authors(self.spark, before, requests, after)
+        self.folder = after
+        for table in (f"{before}/posts", LexiconStore(self.spark, f"{before}/lexicon").snapshot()):
+            empty = self.spark.createDataFrame([], self.spark.read.parquet(table).schema)
+            empty.write.mode("overwrite").parquet(table)

@@ -16,6 +16,7 @@ from postmood.functions.labels import scale_polarity
 from postmood.functions.text import clean_text, remove_stop_words, tokenize
 from postmood.functions.time import epoch_seconds, parse_timestamp
 from postmood.operators import (
+    alerts,
     audience,
     drift,
     evidence,
@@ -27,12 +28,15 @@ from postmood.operators import (
     relations,
     scoring,
     sketches,
+    spreading,
     summaries,
     timelines,
 )
 from postmood.operators.classifier import polarity_classifier
 from postmood.plans import stored_tables
+from postmood.plans.ingest import ingest_posts
 from postmood.plans.lexicon_store import LexiconStore
+from postmood.plans.post_loads import PostLoads
 from postmood.sources.posts import (
     PROBE_TEXTS_DDL,
     RAW_POSTS_DDL,
@@ -280,7 +284,10 @@ def repeated_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quarantine_bad_rows(raw_posts(spark, tables_dir))
+    """Ingest the raw posts, and return the quarantine that was written."""
+    folder = new_run_dir(spark, "ingest")
+    ingest_posts(spark, raw_posts(spark, tables_dir), folder)
+    return spark.read.parquet(f"{folder}/quarantine")
 
 
 def sampled_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -331,10 +338,9 @@ def reports_from_stored_tables(spark: SparkSession, tables_dir: str) -> DataFram
 
 def lexicon_after_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store posts and lexicon, erase the requested authors, and return the lexicon that is left."""
-    before, after = new_run_dir(spark, "posts"), new_run_dir(spark, "posts-after-erasure")
-    stored_tables.store_tables(spark, posts_table(spark, tables_dir), before)
-    stored_tables.erase_authors(spark, before, user_probes(spark, tables_dir), after)
-    return stored_tables.stored_lexicon(spark, after)
+    tables = stored_tables.ErasableTables(spark, posts_table(spark, tables_dir))
+    tables.erase(user_probes(spark, tables_dir))
+    return stored_tables.stored_lexicon(spark, tables.folder)
 
 
 # Authors, accounts and words over time.
@@ -368,3 +374,22 @@ def monthly_audiences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store one summary per date, then answer every range of months from the summaries."""
     daily = stored(audience.daily_audience(posts_table(spark, tables_dir)), "daily-audience")
     return audience.audience_by_months(daily)
+
+
+def words_of_the_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.trending_words(stored(daily_lexicon(spark, tables_dir), "daily-lexicon"))
+
+
+def authors_in_decline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return alerts.mood_alerts(posts_table(spark, tables_dir))
+
+
+def values_of_unlabelled_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spreading.spread_lexicon(posts_table(spark, tables_dir), probe_texts(spark, tables_dir))
+
+
+def lexicon_of_posts_loaded_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the raw posts so that repeated rows count once, and return the lexicon of the loaded ones."""
+    loads = PostLoads(spark, new_run_dir(spark, "loads"))
+    loads.load(raw_posts(spark, tables_dir))
+    return loads.lexicon()

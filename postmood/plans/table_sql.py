@@ -569,3 +569,45 @@ SELECT phrase, n AS count, mean AS avg_sentiment, low, high,
             WHEN mean > high THEN (mean - high) / sqrt((1 - high * high) / n) ELSE 0 END AS evidence
 FROM compared
 """
+
+WORDS_OF_THE_DAY_SQL = f"""WITH days AS ({DAILY_LEXICON_SQL}),
+compared AS (
+  SELECT date, word, count, avg_sentiment,
+         round(count - CAST(sum(count) OVER (PARTITION BY word) AS DOUBLE) * sum(count) OVER (PARTITION BY date)
+                       / sum(count) OVER (), 9) AS excess
+  FROM days
+)
+SELECT date, CAST(row_number() OVER (PARTITION BY date ORDER BY excess DESC, word) AS INTEGER) AS rank,
+       word, count, excess, avg_sentiment
+FROM compared QUALIFY rank <= 20
+"""
+
+AUTHORS_IN_DECLINE_SQL = f"""WITH {_posts_cte()},
+days AS (
+  SELECT "user", CAST(make_timestamp(epoch_s * 1000000) AS DATE) AS date, count(*) AS n,
+         sum(coalesce(sentiment, 0)) AS total
+  FROM posts WHERE "user" IS NOT NULL AND epoch_s IS NOT NULL GROUP BY 1, 2
+),
+weeks AS (
+  SELECT d."user", d.date,
+         sum(e.n) FILTER (e.date > d.date - 7) AS posts, sum(e.total) FILTER (e.date > d.date - 7) AS total,
+         sum(e.n) FILTER (e.date <= d.date - 7) AS earlier_posts,
+         sum(e.total) FILTER (e.date <= d.date - 7) AS earlier_total
+  FROM days d JOIN days e ON e."user" = d."user" AND e.date BETWEEN d.date - 13 AND d.date
+  GROUP BY 1, 2
+)
+SELECT "user", date, CAST(posts AS BIGINT) AS posts, total / posts AS avg_sentiment,
+       round(earlier_total / earlier_posts - total / posts, 9) AS decline
+FROM weeks WHERE posts >= 5 AND earlier_posts >= 5 AND decline >= 0.5
+"""
+
+POSTS_LOADED_ONCE_SQL = f"""WITH loaded AS (
+  SELECT DISTINCT * FROM tweets
+  WHERE tweet_id IS NOT NULL AND polarity IN (0, 2, 4) AND {_epoch_seconds('datetime')} IS NOT NULL
+        AND "user" IS NOT NULL AND text IS NOT NULL
+),
+{_posts_cte(table='loaded')},
+{_words_cte()},
+{_LEXICON_CTE}
+SELECT word, count, total_sentiment, avg_sentiment FROM lexicon
+"""

@@ -5,6 +5,7 @@ from postmood.streaming.jobs import (
     raw_posts_stream,
     start_event_time_windows,
     start_ingest_posts,
+    start_mood_alerts,
     start_score_texts,
     start_sentiment_by_hour,
     start_top_words,
@@ -21,6 +22,7 @@ __all__ = [
     "read_latest_rows",
     "start_event_time_windows",
     "start_ingest_posts",
+    "start_mood_alerts",
     "start_score_texts",
     "start_sentiment_by_hour",
     "start_top_words",

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from postmood.operators.alerts import MIN_DECLINE, MIN_POSTS, compared_weeks, two_week_totals
 from postmood.operators.posts import explode_words, prepare_posts
 from postmood.operators.rankings import words_by_sentiment
 from postmood.operators.scoring import sentiment_of_tweets
@@ -33,6 +34,7 @@ USER_COLUMNS = ("user", "count", "total_sentiment", "avg_sentiment")
 HOUR_COLUMNS = ("hour", "count", "total_sentiment", "avg_sentiment")
 RANKING_COLUMNS = ("rank", "word", "count", "total_sentiment", "avg_sentiment")
 SCORE_COLUMNS = ("text_id", "pos", "word", "found", "avg_sentiment", "count")
+ALERT_COLUMNS = ("user", "date", "posts", "avg_sentiment", "decline", "alert")
 WINDOW_COLUMNS = ("window_start", "window_end", "count", "total_sentiment", "avg_sentiment")
 
 
@@ -193,6 +195,30 @@ def start_top_words(
     return _start(writer, checkpoint_dir, available_now, processing_time, query_name)
 
 
+def start_mood_alerts(
+    raw_stream: DataFrame,
+    alerts_dir: str,
+    checkpoint_dir: str,
+    min_posts: int = MIN_POSTS,
+    min_decline: float = MIN_DECLINE,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    query_name: str | None = None,
+) -> StreamingQuery:
+    """Report authors whose mood over the last week has dropped against the week before.
+
+    After each batch the dates whose figures changed are written, with
+    ``alert`` false where late posts refute an earlier alert. The standing
+    alerts are the rows of ``read_latest_rows(.., ["user", "date"], ..)``
+    with ``alert`` true. No post is too late to count.
+    """
+    running = two_week_totals(prepare_posts(raw_stream))
+    writer = running.writeStream.outputMode("update").foreachBatch(
+        batch_writer(alerts_dir, lambda df: compared_weeks(df, min_posts, min_decline).select(*ALERT_COLUMNS))
+    )
+    return _start(writer, checkpoint_dir, available_now, processing_time, query_name)
+
+
 def start_score_texts(
     lexicon: DataFrame,
     texts_stream: DataFrame,

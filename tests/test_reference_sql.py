@@ -66,6 +66,9 @@ PAIRS = {
     "change_points_of_words": (jobs.change_points_of_words, sql.MOOD_CHANGE_POINTS_SQL),
     "intervals_of_words": (jobs.intervals_of_words, sql.LEXICON_CONFIDENCE_SQL),
     "telling_phrases": (jobs.telling_phrases, sql.PHRASE_LEXICON_SQL),
+    "words_of_the_day": (jobs.words_of_the_day, sql.WORDS_OF_THE_DAY_SQL),
+    "authors_in_decline": (jobs.authors_in_decline, sql.AUTHORS_IN_DECLINE_SQL),
+    "lexicon_of_posts_loaded_once": (jobs.lexicon_of_posts_loaded_once, sql.POSTS_LOADED_ONCE_SQL),
     "quarantined_rows": (jobs.quarantined_rows, sql.QUARANTINED_ROWS_SQL),
 }
 

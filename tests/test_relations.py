@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from postmood.operators import prepare_posts, words_by_sentiment
 from postmood.operators.relations import label_audit, mention_sentiments
-from postmood.plans.stored_tables import erase_authors, store_tables, stored_lexicon
+from postmood.plans.stored_tables import ErasableTables, erase_authors, store_tables, stored_lexicon, stored_posts
 from postmood.sources.posts import RAW_POSTS_DDL
 
 WHEN = "Mon May 11 03:17:40 UTC 2009"
@@ -48,3 +48,14 @@ def test_erasing_twice_changes_nothing(spark, scratch):
     assert left == [("aben", 1), ("ana", 2), ("fog", 2), ("sunny", 1)]
     again = sorted((r.word, r["count"]) for r in stored_lexicon(spark, f"{scratch}/third").collect())
     assert again == left
+
+
+def test_no_copy_outlives_an_erasure(spark):
+    posts = prepare_posts(spark.createDataFrame(POSTS, RAW_POSTS_DDL))
+    tables = ErasableTables(spark, posts)
+    first = tables.folder
+    tables.erase(spark.createDataFrame([("ana",), (None,)], "user string"))
+    assert tables.folder != first
+    assert stored_posts(spark, first).count() == 0 and stored_lexicon(spark, first).count() == 0
+    assert stored_posts(spark, tables.folder).where("user = 'ana'").count() == 0
+    assert stored_posts(spark, tables.folder).count() == posts.where("user IS NULL OR user != 'ana'").count()

@@ -198,6 +198,9 @@ def test_ingest_writes_posts_and_quarantine(spark, scratch, data_dir):
     quarantined = bad_rows(raw)
     assert spark.read.parquet(f"{scratch}/out/quarantine").count() == quarantined.count()
     assert spark.read.parquet(f"{scratch}/out/posts").count() == raw.count()
+    passing = spark.read.parquet(f"{scratch}/out/posts/passed=true")
+    assert passing.count() == raw.count() - quarantined.count()
+    assert passing.where("tweet_id IS NULL OR user IS NULL OR text IS NULL OR timestamp IS NULL OR sentiment IS NULL").count() == 0
     exploded = quarantined.select(F.explode("reasons").alias("r")).groupBy("r").count().collect()
     assert counts == {r.r: r["count"] for r in exploded}
     lexicon = store_lexicon(spark, f"{scratch}/out/posts", f"{scratch}/lexicon")

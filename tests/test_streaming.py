@@ -19,6 +19,7 @@ from postmood.operators import (
     word_sentiments,
     words_by_sentiment,
 )
+from postmood.operators.alerts import mood_alerts
 from postmood.sources.posts import PROBE_TEXTS_DDL, RAW_POSTS_DDL
 from postmood.streaming import (
     probe_texts_stream,
@@ -27,13 +28,14 @@ from postmood.streaming import (
     read_latest_rows,
     start_event_time_windows,
     start_ingest_posts,
+    start_mood_alerts,
     start_score_texts,
     start_sentiment_by_hour,
     start_top_words,
     start_user_sentiments,
     start_word_sentiments,
 )
-from postmood.streaming.jobs import HOUR_COLUMNS, LEXICON_COLUMNS, RANKING_COLUMNS, USER_COLUMNS
+from postmood.streaming.jobs import ALERT_COLUMNS, HOUR_COLUMNS, LEXICON_COLUMNS, RANKING_COLUMNS, USER_COLUMNS
 
 WORDS = ["good", "bad", "happy", "sad", "coffee", "rain", "sun", "love", "hate", "day"]
 ZONES = ["PDT", "UTC", "EST", "PST"]
@@ -234,3 +236,33 @@ def test_stop_at_any_moment_then_restart(spark, scratch, stop_after):
     _same(spark.read.parquet(posts_dir), prepare_posts(everything))
     got = read_latest_rows(spark, lexicon_dir, ["word"], LEXICON_COLUMNS)
     _same(got, word_sentiments(prepare_posts(everything)).select(*LEXICON_COLUMNS))
+
+
+def test_mood_alerts_follow_late_posts(spark, scratch):
+    source, table, cp = f"{scratch}/source", f"{scratch}/alerts", f"{scratch}/cp"
+
+    def posts(day: int, polarity: int, count: int, user: str = "ana"):
+        return [(polarity, day * 100 + i, f"Mon May {day:02d} 12:00:00 UTC 2010", None, user, "day") for i in range(count)]
+
+    def start():
+        return start_mood_alerts(raw_posts_stream(spark, source, max_files_per_trigger=1), table, cp)
+
+    def alerts():
+        rows = read_latest_rows(spark, table, ["user", "date"], ALERT_COLUMNS)
+        return sorted((r.user, r.date.day, r.posts, r.avg_sentiment, r.decline) for r in rows.where("alert").collect())
+
+    batches = [posts(3, 4, 5) + posts(10, 0, 5) + posts(11, 0, 1) + posts(10, 0, 9, "ben"), posts(4, 0, 15), posts(3, 4, 40)]
+    _deliver(spark, source, "a", batches[0])
+    start().awaitTermination()
+    # On the 11th, the week before begins on the 29th of April and still holds the 3rd of May.
+    assert alerts() == [("ana", 10, 5, -1.0, 2.0), ("ana", 11, 6, -1.0, 2.0)]
+    _deliver(spark, source, "b", batches[1])
+    start().awaitTermination()
+    late = alerts()
+    _deliver(spark, source, "c", batches[2])
+    start().awaitTermination()
+    start().awaitTermination()
+    for rows, got in ((batches[0] + batches[1], late), (sum(batches, []), alerts())):
+        want = mood_alerts(prepare_posts(spark.createDataFrame(rows, RAW_POSTS_DDL))).collect()
+        assert got == sorted((r.user, r.date.day, r.posts, r.avg_sentiment, r.decline) for r in want)
+    assert ("ana", 11, 6, -1.0, 2.0) not in late and late != alerts()
