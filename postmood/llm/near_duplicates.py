@@ -3,9 +3,10 @@
 Two documents are linked when the Jaccard similarity of their shingle sets
 reaches a limit, and a group is everything that links connect. Candidates come
 from PartEnum signatures. Sets are put into bands of similar size. Within a
-band, linked sets differ in at most ``k`` shingles, so if the shingles are
-dealt into more than ``k`` parts, linked sets agree on some part entirely, and
-the hash of that part is a signature that both have.
+band, linked sets differ in at most ``k`` shingles. The shingles are dealt into
+more than ``k / 2`` parts, so linked sets differ in at most one shingle of some
+part. Each part is cut into three cells, and two of those must then agree: the
+hash of every two cells of a part is a signature.
 
 A large group of near copies has a number of pairs that grows with its square,
 but few of them matter. First every set is compared with a single partner, a
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -37,6 +39,12 @@ PARITY_WORDS = PARITY_BITS // 64
 # Sets over this size also have a wider sketch, since theirs differ in more
 # shingles than the short one has bits to tell apart. It grows with the set.
 LARGE_SET = 800
+# A part of a set has so many cells, and some part of two linked sets differs in
+# at most so many of them.
+CELLS = 3
+DIFFERING_CELLS = 1
+# The choices of cells that may agree, as a mask each.
+AGREEING = np.array([[cell not in out for cell in range(CELLS)] for out in combinations(range(CELLS), DIFFERING_CELLS)])
 # How many of its smallest signatures are kept with a set, to see whether a
 # pair has already met under a smaller one.
 LOWEST = 5
@@ -85,34 +93,28 @@ def size_bands(largest: int) -> np.ndarray:
 
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the parts of a set, at least one of which every linked set shares.
+    """Hashes of parts of a set, at least one of which every linked set shares.
 
     A set belongs to the band of its own size and to those of larger sets that
-    it may be linked with. Parts with one shingle or none would be shared by
-    chance. There are more parts than differences and a few to spare, and a set
-    with no more weak parts than are spare leaves them out: one of its other
-    parts must still agree.
+    it may be linked with. A band in which linked sets are equal needs no
+    signatures.
     """
     size = len(shingles)
-    if not size:
-        return np.empty(0, dtype=np.int64)
-    largest_partner = 100 * size // percent
-    tops = size_bands(largest_partner)
-    mixed, found = mix(shingles), []
-    for band in range(int(np.searchsorted(tops, size)), len(tops)):
+    tops = size_bands(100 * size // percent)
+    mixed, found = mix(shingles), [np.empty(0, dtype=np.uint64)]
+    content = mix(mixed)
+    for band in range(int(np.searchsorted(tops, size)), len(tops)) if size else ():
         differences = most_differences(2 * int(tops[band]), percent)
-        spare = differences // 10 + 2
-        parts = differences + 1 + spare
-        part = (mixed % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        sums = np.zeros(parts, dtype=np.uint64)
-        sizes = np.bincount(part, minlength=parts)
-        filled = np.flatnonzero(sizes)
-        starts = np.cumsum(sizes)[filled] - sizes[filled]
-        sums[filled] = np.add.reduceat(mix(mixed[order]), starts)
-        strong = sizes > 1
-        chosen = np.flatnonzero(strong) if parts - strong.sum() <= spare else np.arange(parts)
-        found.append(mix(mix(sums[chosen] + np.uint64(band)) + chosen.astype(np.uint64)))
+        if not differences:
+            continue
+        parts = differences // (DIFFERING_CELLS + 1) + 1
+        cell = (mixed % np.uint64(parts * CELLS)).astype(np.int64)
+        sums = np.zeros(parts * CELLS, dtype=np.uint64)
+        np.add.at(sums, cell, content)
+        cells = sums.reshape(parts, CELLS)
+        agreeing = np.stack([cells[:, mask].sum(axis=1, dtype=np.uint64) for mask in AGREEING], axis=1).ravel()
+        place = np.arange(len(agreeing), dtype=np.uint64)
+        found.append(mix(mix(agreeing + np.uint64(band)) + place))
     return np.concatenate(found).view(np.int64)
 
 

@@ -53,6 +53,20 @@ def test_large_sets_of_nearly_equal_size_are_grouped(docs, prose):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups_by_force(rows, 5, 80)
 
 
+def test_linked_sets_share_a_signature():
+    pick = np.random.default_rng(3)
+    for percent in (80, 85):
+        for size in [*range(2, 60), 100, 317, 1_000]:
+            # As many differences as a link allows, dealt to both sides.
+            least = -(-percent * size // 100)
+            shared = pick.choice(2**62, least, replace=False).astype(np.uint64)
+            extra = pick.choice(2**62, size - least, replace=False).astype(np.uint64)
+            cut = pick.integers(0, len(extra) + 1)
+            a, b = (np.unique(np.concatenate([shared, part])) for part in (extra[:cut], extra[cut:]))
+            found = [near_duplicates.signatures(x, percent) for x in (a, b)]
+            assert len(extra) == 0 or len(np.intersect1d(*found)), (percent, size)
+
+
 def test_folded_sketch_is_the_sketch_of_half_the_width(spark):
     shingles = np.unique(near_duplicates.mix(np.arange(1_500, dtype=np.uint64)))
     wide, narrow = (near_duplicates.parity(shingles, bits).tolist() for bits in (2_048, 1_024))
