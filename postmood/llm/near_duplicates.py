@@ -33,7 +33,7 @@ from postmood.llm.shingles import mix, run_hashes, word_hashes, words_of
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
-BAND_GROWTH = 1.25
+BAND_GROWTH = 1.4
 PARITY_BITS = 512
 PARITY_WORDS = PARITY_BITS // 64
 # Sets over this size also have a wider sketch, since theirs differ in more
