@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmood.functions.time import utc_date
@@ -13,47 +13,50 @@ MIN_DECLINE = 0.5
 WEEK = 7
 
 
-def two_week_totals(posts: DataFrame) -> DataFrame:
-    """Per author and UTC date: posts and summed label of the last week and of the week before.
-
-    A post belongs to the last week of its own date and of the six after it,
-    and to the earlier week of the seven after those. So it is counted under
-    all these dates in one grouped aggregate, which a stream can keep as its
-    running state: a late post simply updates the dates it belongs to.
-    ``on_date`` counts the posts of the date itself.
-    """
+def daily_totals(posts: DataFrame) -> DataFrame:
+    """Per author and UTC date: ``user, date, posts, total``, the last being the summed label."""
     require_columns(posts, ["user", "timestamp", "sentiment"], "posts")
-    dated = posts.where("user IS NOT NULL AND timestamp IS NOT NULL").select(
-        "user",
-        utc_date("timestamp").alias("posted"),
-        F.coalesce("sentiment", F.lit(0.0)).alias("label"),
-        F.explode(F.sequence(F.lit(0), F.lit(2 * WEEK - 1))).alias("days_later"),
-    )
-    recent = F.col("days_later") < WEEK
-    return dated.groupBy("user", F.date_add("posted", F.col("days_later")).alias("date")).agg(
-        F.count_if(F.col("days_later") == 0).alias("on_date"),
-        F.count_if(recent).alias("posts"),
-        F.sum(F.when(recent, F.col("label"))).alias("total"),
-        F.count_if(~recent).alias("earlier_posts"),
-        F.sum(F.when(~recent, F.col("label"))).alias("earlier_total"),
+    labels = posts.where("user IS NOT NULL").select(
+        "user", utc_date("timestamp").alias("date"), F.coalesce("sentiment", F.lit(0.0)).alias("label")
     )
+    totals = labels.groupBy("user", "date").agg(F.count("date").alias("posts"), F.sum("label").alias("total"))
+    # Posts without an instant form a group of 0 dates; a filter on the date would parse it twice.
+    return totals.where("posts > 0")
 
 
-def compared_weeks(totals: DataFrame, min_posts: int = MIN_POSTS, min_decline: float = MIN_DECLINE) -> DataFrame:
+def compared_weeks(
+    days: DataFrame, min_posts: int = MIN_POSTS, min_decline: float = MIN_DECLINE, newest: str | None = None
+) -> DataFrame:
     """``user, date, posts, avg_sentiment, decline, alert`` where both weeks hold enough posts.
 
-    Only dates with a post of the author are compared. Posts are only ever
-    added, so a date that was an alert once stays in this table, and
-    ``alert`` turns false if late posts refute it.
+    ``days`` holds daily totals; those of one author and date may be spread
+    over several rows. Only dates with a post of the author are compared.
+    Posts are only ever added, so a date that was an alert once stays in this
+    table, and ``alert`` turns false if late posts refute it. ``newest`` names
+    a column of ``days`` whose maximum over both weeks is returned too.
     """
-    enough = totals.where((F.col("on_date") > 0) & (F.col("posts") >= min_posts) & (F.col("earlier_posts") >= min_posts))
+    measures = [F.sum("posts").alias("posts"), F.sum("total").alias("total")]
+    by_date = Window.partitionBy("user").orderBy(F.unix_date("date"))
+    last_week = by_date.rangeBetween(1 - WEEK, 0)
+    week_before = by_date.rangeBetween(1 - 2 * WEEK, -WEEK)
+    both_weeks = by_date.rangeBetween(1 - 2 * WEEK, 0)
+    extra = [newest] if newest else []
+    totals = days.groupBy("user", "date").agg(*measures, *[F.max(c).alias(c) for c in extra]).select(
+        "user",
+        "date",
+        F.sum("posts").over(last_week).alias("posts"),
+        F.sum("total").over(last_week).alias("total"),
+        F.sum("posts").over(week_before).alias("earlier_posts"),
+        F.sum("total").over(week_before).alias("earlier_total"),
+        *[F.max(c).over(both_weeks).alias(c) for c in extra],
+    )
+    enough = totals.where((F.col("posts") >= min_posts) & (F.col("earlier_posts") >= min_posts))
     mean = F.col("total") / F.col("posts")
     decline = F.round(F.col("earlier_total") / F.col("earlier_posts") - mean, 9)
-    return enough.select("user", "date", "posts", mean.alias("avg_sentiment"), decline.alias("decline")).withColumn(
-        "alert", F.col("decline") >= min_decline
-    )
+    compared = enough.select("user", "date", "posts", mean.alias("avg_sentiment"), decline.alias("decline"), *extra)
+    return compared.withColumn("alert", F.col("decline") >= min_decline)
 
 
 def mood_alerts(posts: DataFrame, min_posts: int = MIN_POSTS, min_decline: float = MIN_DECLINE) -> DataFrame:
     """Every author and date whose last week's mean label is ``min_decline`` below the week before."""
-    return compared_weeks(two_week_totals(posts), min_posts, min_decline).where("alert").drop("alert")
+    return compared_weeks(daily_totals(posts), min_posts, min_decline).where("alert").drop("alert")

@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from postmood.operators.alerts import MIN_DECLINE, MIN_POSTS, compared_weeks, two_week_totals
+from postmood.operators.alerts import MIN_DECLINE, MIN_POSTS, WEEK, compared_weeks, daily_totals
 from postmood.operators.posts import explode_words, prepare_posts
 from postmood.operators.rankings import words_by_sentiment
 from postmood.operators.scoring import sentiment_of_tweets
 from postmood.operators.summaries import sentiment_measures, with_mean
 from postmood.functions.time import utc_hour
 from postmood.sources.posts import PROBE_TEXTS_DDL, POSTS_CSV_OPTIONS, RAW_POSTS_DDL
-from postmood.streaming.tables import batch_writer
+from postmood.streaming.tables import BATCH_COLUMN, batch_writer
 
 POSTS_COLUMNS = ("tweet_id", "user", "text", "timestamp", "sentiment", "tokens")
 LEXICON_COLUMNS = ("word", "count", "total_sentiment", "avg_sentiment")
@@ -211,11 +211,31 @@ def start_mood_alerts(
     ``alert`` false where late posts refute an earlier alert. The standing
     alerts are the rows of ``read_latest_rows(.., ["user", "date"], ..)``
     with ``alert`` true. No post is too late to count.
+
+    What the job remembers are totals per author and date. Every batch adds
+    its own to ``daily_totals`` in the checkpoint folder, where a replayed
+    batch overwrites them, and reads only the dates within two weeks of its
+    posts.
     """
-    running = two_week_totals(prepare_posts(raw_stream))
-    writer = running.writeStream.outputMode("update").foreachBatch(
-        batch_writer(alerts_dir, lambda df: compared_weeks(df, min_posts, min_decline).select(*ALERT_COLUMNS))
-    )
+    days_dir = f"{checkpoint_dir.rstrip('/')}/daily_totals"
+    write_days = batch_writer(days_dir, daily_totals)
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        write_days(batch, batch_id)
+        days = batch.sparkSession.read.parquet(days_dir).where(F.col(BATCH_COLUMN) <= batch_id)
+        first, last = days.where(F.col(BATCH_COLUMN) == batch_id).agg(F.min("date"), F.max("date")).first()
+        reach = 2 * WEEK - 1
+        near = days.where(
+            F.col("date").between(
+                F.date_sub(F.lit(first).cast("date"), reach), F.date_add(F.lit(last).cast("date"), reach)
+            )
+        )
+        compared = compared_weeks(near, min_posts, min_decline, newest=BATCH_COLUMN)
+        changed = compared.where(F.col(BATCH_COLUMN) == batch_id).select(*ALERT_COLUMNS)
+        batch_writer(alerts_dir)(changed, batch_id)
+
+    posts = prepare_posts(raw_stream).select("user", "timestamp", "sentiment")
+    writer = posts.writeStream.foreachBatch(report)
     return _start(writer, checkpoint_dir, available_now, processing_time, query_name)
 
 

@@ -266,3 +266,16 @@ def test_mood_alerts_follow_late_posts(spark, scratch):
         want = mood_alerts(prepare_posts(spark.createDataFrame(rows, RAW_POSTS_DDL))).collect()
         assert got == sorted((r.user, r.date.day, r.posts, r.avg_sentiment, r.decline) for r in want)
     assert ("ana", 11, 6, -1.0, 2.0) not in late and late != alerts()
+
+
+def test_mood_alerts_remember_one_row_per_author_and_date_of_a_batch(spark, scratch):
+    source, table, cp = f"{scratch}/source", f"{scratch}/alerts", f"{scratch}/cp"
+    # Posts made up for the test: two dates of one author, then one of them again.
+    first = [(4, i, f"Mon May {3 + i % 2:02d} 12:00:00 UTC 2010", None, "ana", "day") for i in range(10)]
+    for name, rows in (("a", first), ("b", first[:1])):
+        _deliver(spark, source, name, rows)
+        start_mood_alerts(raw_posts_stream(spark, source), table, cp).awaitTermination()
+    kept = spark.read.parquet(f"{cp}/daily_totals").orderBy("batch_id", "date").collect()
+    assert [(r.batch_id, r.user, r.date.day, r.posts, r.total) for r in kept] == [
+        (0, "ana", 3, 5, 5.0), (0, "ana", 4, 5, 5.0), (1, "ana", 3, 1, 1.0)
+    ]
