@@ -1,12 +1,11 @@
 """Nearest vectors by collision counting over random projections.
 
-Every block of vectors is projected onto a fixed set of random lines, and the
-values on each line are sorted. A query opens a window around its own value on
-every line and widens all windows step by step, which has the effect of
-hashing again with wider buckets without building new tables. A vector that
-falls into enough windows at once is probably near and is compared exactly. A
-query stops when its k-th best vector is closer than the distance that the
-windows already cover.
+Every block of vectors is projected onto a fixed set of random lines. A query
+opens a window around its own value on every line. A vector that falls into
+enough windows at once is probably near and is compared exactly. The k-th best
+vector found tells how far the windows must still reach, and they are widened
+to that distance, which has the effect of hashing again with wider buckets
+without building new tables.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LINES = 64
+LINES = 128
 # Half a window's width over the distance it covers. A vector within that
 # distance then falls into a window with probability 0.866 or more.
 WIDTH = 1.5
@@ -27,12 +26,23 @@ HIT_CHANCE = 0.8664
 # Standard deviations below the expected hits at which a vector still counts
 # as a candidate: 2 keep about 97 of 100 vectors within the distance.
 SLACK = 2.0
-FIRST_DISTANCE, GROWTH = 0.25, 1.2
+ENOUGH = LINES * HIT_CHANCE - SLACK * (LINES * HIT_CHANCE * (1 - HIT_CHANCE)) ** 0.5
+FIRST_DISTANCE, GROWTH = 1.0, 1.2
+# Values on a line are kept as one of 256 steps, so that one machine
+# instruction tests many; nearly all lie between -4 and 4.
+STEPS_PER_UNIT, MIDDLE = 32, 128
+# Vectors indexed at a time: few enough to stay in a core's cache.
+BLOCK = 2_048
 # Queries sent to every executor at a time; more queries take more passes.
 QUERIES_PER_PASS = 8_192
 SEED = 11
 
 
+def steps(places: np.ndarray) -> np.ndarray:
+    """The step of every value on its line."""
+    return np.clip(np.floor(places * STEPS_PER_UNIT) + MIDDLE, 0, 255).astype(np.uint8)
+
+
 class Block:
     """An index over one block of vectors."""
 
@@ -41,49 +51,64 @@ class Block:
         # One more component gives all vectors the same length, so that the
         # largest inner product is also the smallest distance.
         rest = np.sqrt(np.maximum(0.0, 1.0 - (vectors**2).sum(axis=1) / longest**2))
-        places = np.column_stack([vectors / longest, rest]) @ lines
-        self.order = np.argsort(places, axis=0).T.copy()
-        self.places = np.sort(places, axis=0).T.copy()
-
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and inner products of the ``k`` best other vectors found."""
+        self.steps = steps(np.column_stack([vectors / longest, rest]) @ lines).T.copy()
+        self.offsets = np.empty_like(self.steps)
+        self.inside = np.empty(self.steps.shape, dtype=bool)
+
+    def hits(self, centre: np.ndarray, half: float) -> np.ndarray:
+        """How many windows of a query every vector falls into."""
+        low, high = steps(centre - half)[:, None], steps(centre + half)[:, None]
+        # Below the window the unsigned difference wraps around to a large one.
+        np.subtract(self.steps, low, out=self.offsets)
+        np.less_equal(self.offsets, high - low, out=self.inside)
+        return np.add.reduce(self.inside.view(np.uint8), axis=0, dtype=np.uint8)
+
+    def reach(self, product: float, length: float) -> float:
+        """The distance at which a vector has this inner product with a query."""
+        return np.sqrt(max(0.0, 2.0 - 2.0 * product / (length * self.longest)))
+
+    def search(self, query_id: int, query: np.ndarray, k: int, known: float) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and inner products of the ``k`` best other vectors found.
+
+        ``known`` is an inner product that ``k`` vectors of other blocks
+        reach, or minus infinity; vectors below it are of no use.
+        """
         length = float(np.sqrt((query**2).sum()))
         centre = np.append(query / length, 0.0) @ self.lines
         count = len(self.ids)
-        hits = np.zeros(count, dtype=np.int16)
         compared = self.ids == query_id
         scores = np.full(count, -np.inf)
-        enough = LINES * HIT_CHANCE - SLACK * np.sqrt(LINES * HIT_CHANCE * (1 - HIT_CHANCE))
-        left = right = np.array([np.searchsorted(p, c) for p, c in zip(self.places, centre, strict=True)])
-        distance = FIRST_DISTANCE
+        distance = FIRST_DISTANCE if known == -np.inf else self.reach(known, length)
         while True:
-            half = WIDTH * distance
-            new_left = [np.searchsorted(p, c - half) for p, c in zip(self.places, centre, strict=True)]
-            new_right = [np.searchsorted(p, c + half, "right") for p, c in zip(self.places, centre, strict=True)]
-            for line in range(LINES):
-                hits[self.order[line, new_left[line] : left[line]]] += 1
-                hits[self.order[line, right[line] : new_right[line]]] += 1
-            left, right = new_left, new_right
-            new = np.flatnonzero((hits >= enough) & ~compared)
+            # Two unit vectors are never further apart than 2.
+            last = distance >= 2.0 or (count <= k and known == -np.inf)
+            near = last or self.hits(centre, WIDTH * distance) >= ENOUGH
+            new = np.flatnonzero(near & ~compared)
             compared[new] = True
             scores[new] = self.vectors[new] @ query
-            # Two unit vectors are never further apart than 2.
-            if distance >= 2.0:
+            kth = max(known, np.partition(scores, count - k)[count - k]) if count > k else known
+            needed = self.reach(kth, length)
+            if last or needed <= distance:
                 break
-            if count > k:
-                kth = np.partition(scores, count - k)[count - k]
-                if 2.0 - 2.0 * kth / (length * self.longest) <= distance**2:
-                    break
-            distance *= GROWTH
-        found = np.flatnonzero(scores > -np.inf)
-        if len(found) > k:
-            kth = np.partition(scores[found], len(found) - k)[len(found) - k]
-            found = found[scores[found] >= kth - 1e-9 * length * self.longest]
+            # With fewer than k found, all distances are still needed.
+            distance = needed if kth > -np.inf else distance * GROWTH
+        found = np.flatnonzero((scores > -np.inf) & (scores >= kth - 1e-9 * length * self.longest))
         # Summed row by row, equal vectors have equal scores to the last bit.
         exact = (self.vectors[found] * query).sum(axis=1)
         best = np.lexsort((self.ids[found], -exact))[:k]
         return self.ids[found][best], exact[best]
 
+    def improve(
+        self, best: tuple[np.ndarray, np.ndarray], query_id: int, query: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` best of ``best``, found in other blocks, and of this block, best first."""
+        found, scores = self.search(query_id, query, k, best[1][-1] if len(best[1]) == k else -np.inf)
+        if not len(found):
+            return best
+        found, scores = np.concatenate([best[0], found]), np.concatenate([best[1], scores])
+        first = np.lexsort((found, -scores))[:k]
+        return found[first], scores[first]
+
 
 def usable_vectors(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     """Rows (``id``, ``vector``) with finite components that are not all zero."""
@@ -131,17 +156,21 @@ def nearest_vectors(
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             query_ids, query_vectors = shared.value
+            best = [(np.empty(0, dtype=np.int64), np.empty(0))] * len(query_ids)
             for batch in batches:
-                if not len(query_ids) or not batch.num_rows:
-                    continue
                 values = batch.column("vector").flatten().to_numpy().reshape(-1, length)
-                block = Block(batch.column("id").to_numpy(), values, longest, lines)
-                found = [block.search(i, q, k) for i, q in zip(query_ids, query_vectors, strict=True)]
+                ids = batch.column("id").to_numpy()
+                for start in range(0, len(ids), BLOCK):
+                    part = slice(start, start + BLOCK)
+                    block = Block(ids[part], values[part], longest, lines)
+                    for i, (query_id, query) in enumerate(zip(query_ids, query_vectors, strict=True)):
+                        best[i] = block.improve(best[i], query_id, query, k)
+            if len(query_ids):
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.repeat(query_ids, [len(ids) for ids, _ in found])),
-                        pa.array(np.concatenate([ids for ids, _ in found])),
-                        pa.array(np.concatenate([scores for _, scores in found])),
+                        pa.array(np.repeat(query_ids, [len(found) for found, _ in best])),
+                        pa.array(np.concatenate([found for found, _ in best])),
+                        pa.array(np.concatenate([scores for _, scores in best])),
                     ],
                     ["query_id", "vec_id", "score"],
                 )

@@ -93,6 +93,17 @@ def test_nearest_vectors_against_brute_force(spark):
     assert hits >= 0.9 * len(found)
 
 
+def test_vectors_worse_than_those_of_earlier_blocks_are_left_out():
+    made = np.random.default_rng(5).standard_normal((600, 32))
+    products = made @ made[0]
+    products[0] = -np.inf
+    lines = np.random.default_rng(nearest.SEED).standard_normal((33, nearest.LINES))
+    block = nearest.Block(np.arange(600), made, float(np.sqrt((made**2).sum(axis=1)).max()), lines)
+    order = np.argsort(-products)
+    ids, scores = block.search(0, made[0], 10, known=products[order[2]])
+    assert ids.tolist() == order[:3].tolist() and np.allclose(scores, products[order[:3]])
+
+
 def test_nearest_vectors_of_small_tables(spark):
     two = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.5, 0.5])], "vec_id int, embedding array<float>")
     assert nearest.nearest_vectors(two, two).orderBy("query_id").collect() == [(1, 1, 2, 0.5), (2, 1, 1, 0.5)]
