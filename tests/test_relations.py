@@ -5,8 +5,10 @@ All posts are made up for the test.
 
 from __future__ import annotations
 
-from postmood.operators import prepare_posts, words_by_sentiment
-from postmood.operators.relations import label_audit, mention_sentiments
+import pyarrow as pa
+
+from postmood.operators import prepare_posts, relations, words_by_sentiment
+from postmood.operators.relations import count_pairs, label_audit, mention_sentiments, seed_without_clashes, word_companions
 from postmood.plans.stored_tables import ErasableTables, erase_authors, store_tables, stored_lexicon, stored_posts
 from postmood.sources.posts import RAW_POSTS_DDL
 
@@ -38,6 +40,29 @@ def test_mentions_and_audit(spark):
     assert label_audit(raw).count() == 4
 
 
+def test_a_pair_of_words_leaves_its_place_once_however_many_posts_hold_it():
+    batch = pa.record_batch(
+        {"a": pa.array([1] * 1000), "sentiment": pa.array([1.0, None] * 500), "codes": pa.array([[1, 2, 3]] * 1000)}
+    )
+    rows = [row for counts in count_pairs([batch, batch]) for row in counts.to_pylist()]
+    assert sorted(tuple(row.values()) for row in rows) == [(1, 2, 2000, 1000.0), (1, 3, 2000, 1000.0)]
+
+
+def test_companions_of_a_word_whose_posts_are_counted_in_several_places(spark, monkeypatch):
+    monkeypatch.setattr(relations, "POSTS_IN_ONE_PLACE", 1)
+    texts = [(1.0, ["sun", "sea", "sun"]), (1.0, ["sun", "sea"]), (None, ["sun", "fog"]), (None, ["fog"]), (0.0, [])]
+    posts = spark.createDataFrame(texts, "sentiment double, tokens array<string>").repartition(3)
+    requests = spark.createDataFrame([("sun",), ("sun",), ("snow",), (None,)], "word string")
+    found = [tuple(r) for r in word_companions(posts, requests).orderBy("rank").collect()]
+    assert found == [("sun", 1, "sea", 2, 2 - 3 * 2 / 5, 1.0), ("sun", 2, "fog", 1, 1 - 3 * 2 / 5, None)]
+
+
+def test_words_with_the_same_hash_get_another_seed(spark, monkeypatch):
+    good = relations.hashed
+    monkeypatch.setattr(relations, "hashed", lambda word, seed: good(word, seed) % (1 if seed < 2 else 2**40))
+    assert seed_without_clashes(spark.createDataFrame([("sun",), ("sea",)], "word string")) == 2
+
+
 def test_erasing_twice_changes_nothing(spark, scratch):
     posts = prepare_posts(spark.createDataFrame(POSTS, RAW_POSTS_DDL))
     requests = spark.createDataFrame([("ana",), ("ana",), (None,), ("Ben",)], "user string")
