passage_removal: find the first document of a passage without hashing all texts again

Symptom: Removing repeated passages spent most of its CPU time splitting and hashing texts in Python, and did so three times for every text.
Evidence: Candidate passages were joined with their own grouped first documents, so both sides of the join read, split and hashed all texts; the two stages took 107 and 111 task seconds of about 435 over 0.51 GB.
Fix: A window over equal passages finds the smallest document id in the same shuffle, so candidates are made once; a passage in very many documents is buffered by the window, which spills when memory is short.
Effect: at 0.6 GB of input CPU 848 -> 682 s, shuffle 1.94 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.81 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 336 -> 176 MB; at 6 GB of input CPU 7565 -> 5182 s, shuffle 24.09 -> 18.44 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 18.13 GB, longest task 50 -> 54 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 0.6 GB of input CPU 587 -> 465 s, shuffle 0.65 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.53 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 281 -> 201 MB.

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -137,9 +137,10 @@ def remove_repeated_passages(
                 )
 
     runs = known.mapInArrow(candidates, "run bigint, more int, id bigint, place bigint")
-    first = runs.groupBy("run", "more").agg(F.min("id").alias("first"))
+    # A join with the first document of every run would read and hash all texts once more.
+    first = F.min("id").over(Window.partitionBy("run", "more"))
     removed = (
-        runs.join(first, ["run", "more"])
+        runs.withColumn("first", first)
         .where("id > first")
         .groupBy("id")
         .agg(F.collect_list("place").alias("places"))

@@ -138,6 +138,24 @@ def test_passages_cut_from_documents_keep_the_columns(docs, prose):
     assert repeated_passages.with_passages_removed(table.limit(0), window=10, cells=2**12).count() == 0
 
 
+def test_candidate_passages_are_hashed_once(docs, prose):
+    text, _ = prose
+    found = repeated_passages.remove_repeated_passages(docs([(1, text(20)), (2, text(20))]), window=10, cells=2**12)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # One pass finds the candidates and one cuts the texts.
+    assert plan.count("MapInArrow") == 2
+
+
+def test_passages_of_missing_and_repeated_ids(docs, prose):
+    text, _ = prose
+    shared, own = text(12), text(15)
+    rows = [(None, shared), (2, shared), (2, f"{own} {shared}"), (2, shared), (3, f"{shared} {own}"), (3, None), (None, None)]
+    found = repeated_passages.remove_repeated_passages(docs(rows), window=10, cells=2**12).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in found) == [
+        (0, 0, 0), (0, 12, 0), (2, 12, 0), (2, 12, 0), (2, 27, 0), (3, 0, 0), (3, 27, 27)
+    ]
+
+
 def fewest_edits(item, text):
     row = list(range(len(item) + 1))
     best = row[-1]
