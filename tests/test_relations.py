@@ -5,6 +5,8 @@ All posts are made up for the test.
 
 from __future__ import annotations
 
+import re
+
 import pyarrow as pa
 
 from postmood.operators import prepare_posts, relations, words_by_sentiment
@@ -40,6 +42,28 @@ def test_mentions_and_audit(spark):
     assert label_audit(raw).count() == 4
 
 
+def test_audit_of_missing_and_repeated_posts_gives_each_its_own_id(spark):
+    # Made-up posts: missing ids, texts and labels, a repeated post and one that says a word twice.
+    rows = [
+        (4, 1, "sun sun rain"), (0, 1, "rain"), (None, 2, "sun"), (2, 3, "rain"), (4, None, "sun"),
+        (0, 4, None), (4, 5, ""), (0, 1, "rain"), (0, 6, "unheard"), (7, 8, "sun"), (4, -9, "rain sun"),
+    ]
+    raw = spark.createDataFrame([(p, i, None, None, None, text) for p, i, text in rows], RAW_POSTS_DDL)
+    posts = [(r.polarity, r.tweet_id, r.sentiment or 0.0, r.tokens or []) for r in prepare_posts(raw, ["polarity"]).collect()]
+    expected = []
+    for n, (polarity, tweet_id, _, tokens) in enumerate(posts):
+        said = [[s for m, (_, _, s, other) in enumerate(posts) if m != n for w in other if w == word] for word in tokens]
+        means = [sum(s) / len(s) for s in said if s]
+        if polarity in (0, 4):
+            expected.append((str(tweet_id), polarity, len(means), str(round(sum(means) / len(means), 9)) if means else "None"))
+    audit = label_audit(raw)
+    found = [(str(r.tweet_id), r.polarity, r.known_words, str(r.score and round(r.score, 9))) for r in audit.collect()]
+    assert sorted(found) == sorted(expected)
+    # Rows are told apart without the id, so only one row of each post has to bring it.
+    plan = audit._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\([^)]*tweet_id", plan)
+
+
 def test_a_pair_of_words_leaves_its_place_once_however_many_posts_hold_it():
     batch = pa.record_batch(
         {"a": pa.array([1] * 1000), "sentiment": pa.array([1.0, None] * 500), "codes": pa.array([[1, 2, 3]] * 1000)}
